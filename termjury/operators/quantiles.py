@@ -49,7 +49,9 @@ def nearest_rank_quantiles(
             "__n",
             F.element_at("__probe", 2 * i + 1).alias("__lo"),
             F.element_at("__probe", 2 * i + 2).alias("__hi"),
-            F.greatest(F.ceil(F.lit(q) * F.col("__n")), F.lit(1)).cast("long").alias("__rank"),
+            F.greatest(F.ceil(F.lit(str(q)).cast("decimal(20,10)") * F.col("__n")), F.lit(1))
+            .cast("long")
+            .alias("__rank"),
         )
         marked = join_lookup(vals, bounds, groups)
         below = marked.groupBy(*groups).agg(
