@@ -25,7 +25,7 @@ from termjury.operators.models import model_names
 from termjury.operators.records import as_results, tag_condition
 from termjury.operators.tasks import fan_out_models, prompts_for_conditions
 from termjury.schema import MULTI_SET_TYPES, RECORD_COLUMNS, RECORD_SCHEMA, REQUIRED_CONCEPT_COLUMNS, SINGLE_SET_TYPES
-from termjury.sources.results import commit_results, load_results, overwrite_results
+from termjury.sources.results import append_results, commit_results, is_path, load_results, overwrite_results
 from termjury.sources.tables import require_columns
 
 # A per-set reviewer: given the conditions of one batch (position,
@@ -137,10 +137,12 @@ def review_conditions_batch(
 
 
 def _commit_if_any(results: DataFrame, target: str, fmt: str) -> bool:
+    """Evaluate and store the batch in one write; False when it held no rows."""
+    if is_path(target) and fmt == "parquet":
+        return append_results(results, target) > 0
     from termjury.session import work_folder
     from termjury.sources.results import stage
 
-    # Evaluate once into a staging folder; the commit then moves stored rows.
     staged = stage(results, work_folder(results.sparkSession, "batch"))
     if staged.limit(1).count() == 0:
         return False
@@ -156,7 +158,7 @@ def review_conditions(
     target: str,
     rubric: str = DEFAULT_RUBRIC,
     types: Sequence[str] = MULTI_SET_TYPES,
-    sets_per_commit: int | None = None,
+    sets_per_commit: int | None = 100,
     max_batches: int | None = None,
     reviewer: Reviewer | None = None,
     fmt: str = "parquet",
@@ -164,6 +166,8 @@ def review_conditions(
 ) -> DataFrame:
     """Resumable review of every pending worklist set; returns the whole table.
 
+    Pending sets are committed ``sets_per_commit`` at a time (None: all in
+    one commit), so a failure loses at most one batch.
     ``reviewer`` replaces the built-in per-set review.  ``max_batches`` stops
     after that many commits (a later call resumes).  A run with nothing
     pending makes no model call.

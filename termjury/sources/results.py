@@ -141,10 +141,8 @@ def union_results(old: DataFrame, new: DataFrame) -> DataFrame:
     return union.select(*front, *[c for c in union.columns if c not in front])
 
 
-def _same_layout(df: DataFrame, stored: T.StructType) -> bool:
-    return [(f.name, f.dataType) for f in df.schema.fields] == [
-        (f.name, f.dataType) for f in stored.fields
-    ]
+def _same_layout(new: T.StructType, stored: T.StructType) -> bool:
+    return [(f.name, f.dataType) for f in new.fields] == [(f.name, f.dataType) for f in stored.fields]
 
 
 def _publish_sets(spark: SparkSession, staged: str, location: str) -> None:
@@ -156,7 +154,13 @@ def _publish_sets(spark: SparkSession, staged: str, location: str) -> None:
     src_root = jvm.org.apache.hadoop.fs.Path(staged)
     for status in fs.listStatus(src_root):
         name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith(PARTITION_COLUMN + "="):
+        if name.startswith(("_", ".")):
+            continue
+        if not status.isDirectory():
+            # Rows without a set column are stored at the top of the table.
+            moved = jvm.org.apache.hadoop.fs.Path(table, f"{uuid.uuid4().hex[:8]}-{name}")
+            if not fs.rename(status.getPath(), moved):
+                raise OSError(f"could not publish {status.getPath()}")
             continue
         target = jvm.org.apache.hadoop.fs.Path(table, name)
         if not fs.exists(target):
@@ -183,36 +187,56 @@ def _stored_schema(spark: SparkSession, location: str) -> T.StructType | None:
     return spark.read.parquet(location).schema
 
 
+def append_results(new: DataFrame, location: str) -> int:
+    """Append ``new`` to a results folder; return the number of sets published.
+
+    The rows are computed and written once, into a hidden staging folder
+    inside the table, and each set's folder is then published with one
+    rename.  If the stored columns differ from the new ones, the union by name
+    is written completely first and only then replaces the table.
+    """
+    spark = new.sparkSession
+    stored_schema = _stored_schema(spark, location)
+    staging = f"{location.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}"
+    new.write.mode("errorifexists").partitionBy(*_partitioned(new)).parquet(staging)
+    fs, _ = _fs_path(spark, location)
+    jvm = spark.sparkContext._jvm
+    staged_sets = [
+        st for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging))
+        if st.isDirectory() or not st.getPath().getName().startswith(("_", "."))
+    ]
+    if stored_schema is not None and not _same_layout(_folder_layout(new.schema), stored_schema):
+        _replace_with_union(spark.read.schema(new.schema).parquet(staging).select(*new.columns), location)
+    elif staged_sets:
+        _publish_sets(spark, staging, location)
+    return len(staged_sets)
+
+
+def _folder_layout(schema: T.StructType) -> T.StructType:
+    """Column order of a folder stored by set: the set column last."""
+    return T.StructType(
+        [f for f in schema.fields if f.name != PARTITION_COLUMN]
+        + [f for f in schema.fields if f.name == PARTITION_COLUMN]
+    )
+
+
 def commit_results(new: DataFrame, location: str, fmt: str = "parquet") -> DataFrame:
     """Append reviewed sets to the table and return the whole table read back.
 
-    Stored rows are not rewritten.  If the new rows' columns differ from the
-    stored ones, the union by name is written completely first and only then
-    replaces the table.
+    Stored rows are not rewritten; see :func:`append_results`.
     """
     spark = new.sparkSession
     if not is_path(location):
         return _commit_catalog(new, location, fmt)
-    stored_schema = _stored_schema(spark, location)
-    if stored_schema is not None:
-        # Partition columns come last in an inferred folder schema.
-        stored_schema = T.StructType(
-            [f for f in stored_schema.fields if f.name != PARTITION_COLUMN]
-            + [f for f in stored_schema.fields if f.name == PARTITION_COLUMN]
-        )
-    layout = T.StructType(
-        [f for f in new.schema.fields if f.name != PARTITION_COLUMN]
-        + [f for f in new.schema.fields if f.name == PARTITION_COLUMN]
-    )
-    if stored_schema is None or _same_layout(spark.createDataFrame([], layout), stored_schema):
-        staging = f"{location.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}"
-        new.write.mode("errorifexists").partitionBy(*_partitioned(new)).parquet(staging)
-        _publish_sets(spark, staging, location)
-        schema = T.StructType(
-            [next(f for f in new.schema.fields if f.name == c) for c in new.columns]
-        )
-        return read_results_folder(spark, location, schema)
-    return _replace_with_union(new, location)
+    append_results(new, location)
+    stored = _stored_schema(spark, location)
+    if stored is None:
+        return spark.createDataFrame([], new.schema)
+    if _same_layout(_folder_layout(new.schema), stored):
+        return read_results_folder(spark, location, new.schema)
+    front = [c for c in RESULT_COLUMNS if c in stored.fieldNames()]
+    order = front + [c for c in stored.fieldNames() if c not in front]
+    return spark.read.schema(stored).parquet(location).select(*order)
 
 
 def _replace_with_union(new: DataFrame, location: str) -> DataFrame:

@@ -39,12 +39,14 @@ def test_commit_appends_whole_sets_and_reads_back(spark, scratch):
 def test_commit_with_new_columns_replaces_with_union(spark, scratch):
     target = os.path.join(scratch, "results")
     all_rows = stored(spark)
-    store.commit_results(all_rows.where(F.col("concept_set_id") % 2 == 0), target)
-    extra = all_rows.where(F.col("concept_set_id") % 2 == 1).drop("parse_error").withColumn("note", F.lit("n"))
+    even = F.col("concept_id") % 2 == 0
+    store.commit_results(all_rows.where(even), target)
+    extra = all_rows.where(~even).drop("parse_error").withColumn("note", F.lit("n"))
     out = store.commit_results(extra, target)
     assert out.columns == [c for c in RESULT_COLUMNS] + ["note"]
     assert out.count() == all_rows.count()
-    assert out.where(F.col("note").isNull()).count() == all_rows.where(F.col("concept_set_id") % 2 == 0).count()
+    assert out.where(F.col("note").isNull()).count() == all_rows.where(even).count()
+    assert out.where(F.col("parse_error").isNull()).count() == all_rows.where(~even).count()
 
 
 def test_overwrite_replaces_rows_and_schema(spark, scratch):
