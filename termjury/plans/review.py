@@ -137,15 +137,20 @@ def review_conditions_batch(
 
 
 def _commit_if_any(results: DataFrame, target: str, fmt: str) -> bool:
-    """Evaluate and store the batch in one write; False when it held no rows."""
-    if is_path(target) and fmt == "parquet":
-        return append_results(results, target) > 0
+    """Evaluate the batch once into a flat staging folder, then store it by set.
+
+    Writing by set directly on top of the model-call stage forces a sort of
+    the Python output per task, which measured about three times slower than
+    a flat write followed by a by-set write from the staged Parquet.
+    """
     from termjury.session import work_folder
     from termjury.sources.results import stage
 
     staged = stage(results, work_folder(results.sparkSession, "batch"))
     if staged.limit(1).count() == 0:
         return False
+    if is_path(target) and fmt == "parquet":
+        return append_results(staged, target) > 0
     commit_results(staged, target, fmt)
     return True
 

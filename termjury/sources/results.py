@@ -198,7 +198,7 @@ def append_results(new: DataFrame, location: str) -> int:
     spark = new.sparkSession
     stored_schema = _stored_schema(spark, location)
     staging = f"{location.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}"
-    new.write.mode("errorifexists").partitionBy(*_partitioned(new)).parquet(staging)
+    _by_set_buckets(new).write.mode("errorifexists").partitionBy(*_partitioned(new)).parquet(staging)
     fs, _ = _fs_path(spark, location)
     jvm = spark.sparkContext._jvm
     staged_sets = [
@@ -212,6 +212,19 @@ def append_results(new: DataFrame, location: str) -> int:
     return len(staged_sets)
 
 
+# Each set's rows are spread over this many write tasks, so a set holding a
+# large share of the rows is still written in parallel while the number of
+# files per set stays small.
+SET_WRITE_BUCKETS = 4
+
+
+def _by_set_buckets(df: DataFrame) -> DataFrame:
+    if PARTITION_COLUMN not in df.columns:
+        return df
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != PARTITION_COLUMN]), F.lit(SET_WRITE_BUCKETS))
+    return df.repartition(F.col(PARTITION_COLUMN), salt)
+
+
 def _folder_layout(schema: T.StructType) -> T.StructType:
     """Column order of a folder stored by set: the set column last."""
     return T.StructType(
