@@ -155,6 +155,44 @@ def _commit_if_any(results: DataFrame, target: str, fmt: str) -> bool:
     return True
 
 
+def _review_with_run_prompts(
+    concepts: DataFrame,
+    worklist: DataFrame,
+    batches: list[list[int]],
+    names: list[str],
+    client_factory: ClientFactory,
+    target: str,
+    rubric: str,
+    types: Sequence[str],
+    fmt: str,
+    **call_options,
+) -> None:
+    """The built-in review of all batches of one run.
+
+    The prompts of every pending set are computed once and stored in the
+    run's work folder; each commit then reads only the row groups of its own
+    sets instead of scanning the candidate table again.
+    """
+    from termjury.session import work_folder
+    from termjury.sources.results import stage
+
+    pending_ids = [i for batch in batches for i in batch]
+    conditions = load_conditions(worklist.where(F.col("concept_set_id").isin(pending_ids)))
+    # Sorted by set within each file, so a batch's set filter skips the row
+    # groups of other sets using the Parquet statistics.
+    prompts = stage(
+        prompts_for_conditions(concepts, conditions, rubric, types).sortWithinPartitions(
+            "concept_set_id"
+        ),
+        work_folder(concepts.sparkSession, "run-prompts"),
+    )
+    keep = ["condition", "concept_set_id", "concept_id", "concept_name", "llm_model"]
+    for set_ids in batches:
+        tasks = fan_out_models(prompts.where(F.col("concept_set_id").isin(list(set_ids))), names)
+        evaluated = evaluate_with_retry(tasks, client_factory, keep=keep, **call_options)
+        _commit_if_any(as_results(evaluated), target, fmt)
+
+
 def review_conditions(
     concepts: DataFrame,
     worklist: DataFrame,
@@ -179,12 +217,16 @@ def review_conditions(
     """
     require_columns(concepts.columns, REQUIRED_CONCEPT_COLUMNS)
     spark = concepts.sparkSession
-    if reviewer is None:
-        reviewer = built_in_reviewer(models, client_factory, rubric, types, **call_options)
     stored = load_results(spark, target, fmt)
     batches = pending_batches(worklist, stored, sets_per_commit)
     if max_batches is not None:
         batches = batches[: int(max_batches)]
-    for set_ids in batches:
-        review_batch(concepts, worklist, set_ids, reviewer, target, fmt)
+    if reviewer is not None:
+        for set_ids in batches:
+            review_batch(concepts, worklist, set_ids, reviewer, target, fmt)
+    elif batches:
+        _review_with_run_prompts(
+            concepts, worklist, batches, model_names(models), client_factory, target,
+            rubric, types, fmt, **call_options,
+        )
     return load_results(spark, target, fmt)
