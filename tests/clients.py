@@ -56,3 +56,18 @@ def script_factory(scripts, counter=None):
 
 def plain_factory(counter=None):
     return lambda model: PlainClient(counter)
+
+
+class VariedClient:
+    """Replies by prompt length: good, failing once, prose once, or always failing."""
+
+    SCRIPTS = (["good"], ["raise busy", "good"], ["prose", "good"], ["raise down"] * 5)
+
+    def __init__(self, counter=None):
+        self.counter = counter
+
+    def invoke_attempt(self, prompt: str, attempt: int) -> str:
+        if self.counter is not None:
+            self.counter.add(1)
+        steps = self.SCRIPTS[len(prompt) % 4]
+        return step_reply(steps[min(attempt, len(steps)) - 1])
