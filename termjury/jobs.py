@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termjury.operators import call_log, concepts as cc, conditions as cond, reports
 from termjury.operators.models import model_names, select_models
@@ -227,3 +226,39 @@ def replay_attempt_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attempts_per_task(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_log.attempts_per_task(_tables(spark, data_dir).call_log())
+
+
+# --- reviews ---------------------------------------------------------------------------
+
+
+def review_worklist(
+    spark: SparkSession,
+    data_dir: str,
+    client_factory,
+    target: str | None = None,
+    model: str | None = None,
+    rubric: str | None = None,
+    sets_per_commit: int | None = 100,
+    **call_options,
+) -> DataFrame:
+    """Resumable review of every pending worklist set with the chosen models.
+
+    ``target`` defaults to the folder's ``review_results`` table; ``model``
+    picks one model instead of the defaults.  For remote models pass, e.g.,
+    ``termjury.clients.factory_from_models(rows, base_url, key_variable)``.
+    """
+    from termjury.functions.rubric import DEFAULT_RUBRIC
+    from termjury.plans.review import review_conditions
+
+    t = _tables(spark, data_dir)
+    names = model_names(select_models(t.models(), model))
+    return review_conditions(
+        t.concepts(),
+        t.worklist(),
+        names,
+        client_factory,
+        target or t.results_location(),
+        rubric=rubric or DEFAULT_RUBRIC,
+        sets_per_commit=sets_per_commit,
+        **call_options,
+    )

@@ -10,7 +10,6 @@ never dropped as late.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termjury.operators.concepts import type_in, with_concept_text
 from termjury.schema import CONCEPT_SCHEMA, MULTI_SET_TYPES, TERM_KEY

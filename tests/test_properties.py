@@ -16,6 +16,7 @@ from tests.clients import VariedClient
 from tests.compare import diff_rows
 from tests.conftest import data_dir
 
+
 def rows(df):
     return [tuple(r) for r in df.collect()]
 
