@@ -142,7 +142,16 @@ def union_results(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _same_layout(new: T.StructType, stored: T.StructType) -> bool:
-    return [(f.name, f.dataType) for f in new.fields] == [(f.name, f.dataType) for f in stored.fields]
+    """Same columns in the same order with the same types.
+
+    The type of the set column of a folder is inferred from folder names
+    (``int`` when the ids fit), so only its name is compared.
+    """
+
+    def shape(schema: T.StructType):
+        return [(f.name, None if f.name == PARTITION_COLUMN else f.dataType) for f in schema.fields]
+
+    return shape(new) == shape(stored)
 
 
 def _publish_sets(spark: SparkSession, staged: str, location: str) -> None:
@@ -247,6 +256,13 @@ def commit_results(new: DataFrame, location: str, fmt: str = "parquet") -> DataF
         return spark.createDataFrame([], new.schema)
     if _same_layout(_folder_layout(new.schema), stored):
         return read_results_folder(spark, location, new.schema)
+    declared = {f.name: f.dataType for f in RESULT_SCHEMA.fields}
+    stored = T.StructType(
+        [
+            T.StructField(f.name, declared[f.name], True) if f.name == PARTITION_COLUMN else f
+            for f in stored.fields
+        ]
+    )
     front = [c for c in RESULT_COLUMNS if c in stored.fieldNames()]
     order = front + [c for c in stored.fieldNames() if c not in front]
     return spark.read.schema(stored).parquet(location).select(*order)

@@ -25,15 +25,18 @@ def test_missing_table_is_empty_with_schema(spark, scratch):
 
 def test_commit_appends_whole_sets_and_reads_back(spark, scratch):
     target = os.path.join(scratch, "results")
-    all_rows = stored(spark)
+    # Spread the stored rows over three sets so that commits add whole sets.
+    all_rows = stored(spark).withColumn("concept_set_id", (F.col("concept_id") % 3 + 7).cast("bigint"))
     ids = sorted(r.concept_set_id for r in all_rows.select("concept_set_id").distinct().collect())
     store.commit_results(all_rows.where(F.col("concept_set_id") != ids[-1]), target)
     before = {p for p in os.listdir(target) if p.startswith("concept_set_id=")}
+    files = {p: sorted(os.listdir(os.path.join(target, p))) for p in before}
     out = store.commit_results(all_rows.where(F.col("concept_set_id") == ids[-1]), target)
+    assert {p: sorted(os.listdir(os.path.join(target, p))) for p in before} == files
     assert out.columns == list(RESULT_COLUMNS)
     assert diff_rows(rows(out), rows(all_rows)) == []
     after = {p for p in os.listdir(target) if p.startswith("concept_set_id=")}
-    assert after - before == {f"concept_set_id={ids[-1]}"}
+    assert len(before) == 2 and after - before == {f"concept_set_id={ids[-1]}"}
 
 
 def test_commit_with_new_columns_replaces_with_union(spark, scratch):
@@ -44,6 +47,7 @@ def test_commit_with_new_columns_replaces_with_union(spark, scratch):
     extra = all_rows.where(~even).drop("parse_error").withColumn("note", F.lit("n"))
     out = store.commit_results(extra, target)
     assert out.columns == [c for c in RESULT_COLUMNS] + ["note"]
+    assert out.schema["concept_set_id"].dataType.typeName() == "long"
     assert out.count() == all_rows.count()
     assert out.where(F.col("note").isNull()).count() == all_rows.where(even).count()
     assert out.where(F.col("parse_error").isNull()).count() == all_rows.where(~even).count()
