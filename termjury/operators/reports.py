@@ -297,16 +297,22 @@ def estimate_model_calls(tasks: DataFrame, max_attempts: int = 5) -> DataFrame:
 
 
 def prompt_length_quantiles(tasks: DataFrame) -> DataFrame:
-    """Prompt sizes per set: count, total, max, median and 95th percentile."""
-    from termjury.operators.quantiles import nearest_rank_quantiles
+    """Prompt sizes per set: count, total, max, median and 95th percentile.
 
-    sized = tasks.select("concept_set_id", F.char_length("prompt").cast("long").alias("chars"))
-    totals = sized.groupBy("concept_set_id").agg(
-        F.count("*").alias("prompts"),
-        F.sum("chars").alias("total_chars"),
+    Everything comes from one histogram of (set, length): lengths have few
+    distinct values, so the exact quantiles need no sort of a set's prompts.
+    """
+    from termjury.operators.quantiles import histogram_quantiles
+
+    counts = tasks.groupBy("concept_set_id", F.char_length("prompt").cast("long").alias("chars")).agg(
+        F.count("*").alias("n")
+    )
+    totals = counts.groupBy("concept_set_id").agg(
+        F.sum("n").alias("prompts"),
+        F.sum(F.col("chars") * F.col("n")).cast("long").alias("total_chars"),
         F.max("chars").alias("max_chars"),
     )
-    qs = nearest_rank_quantiles(sized, ["concept_set_id"], "chars", {"p50": 0.5, "p95": 0.95})
+    qs = histogram_quantiles(counts, ["concept_set_id"], "chars", "n", {"p50": 0.5, "p95": 0.95})
     return totals.join(qs, "concept_set_id").select(
         "concept_set_id",
         "prompts",
