@@ -2,9 +2,10 @@
 
 A worklist run is resumable because a set is the unit of work: a set with any
 stored row is done and never called again, and sets are stored whole.  The
-run reads the stored set ids once, fixes the pending list before writing, and
-commits the pending sets ``sets_per_commit`` at a time in worklist order, so
-a failure loses at most one batch.  Sets without prepared terms store nothing
+run reads the stored set ids once, fixes the numbered pending list in its
+work folder before writing, and commits the pending sets ``sets_per_commit``
+at a time in worklist order, so a failure loses at most one batch.  The
+driver only ever holds one commit's set ids.  Sets without prepared terms store nothing
 and stay pending.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termjury.functions.rubric import DEFAULT_RUBRIC
@@ -92,31 +93,75 @@ def built_in_reviewer(
     return review
 
 
-def pending_batches(
-    worklist: DataFrame, stored: DataFrame, sets_per_commit: int | None
-) -> list[list[int]]:
-    """Pending set ids in worklist order, cut into commits of whole sets.
+def number_commits(
+    pending: DataFrame, sets_per_commit: int | None, folder: str
+) -> tuple[DataFrame, int]:
+    """Give every pending condition its commit number, in worklist order.
 
-    Only the pending ids (one per worklist set) reach the driver.
+    Commit ``i`` holds the pending sets ranked ``i*k`` to ``i*k + k - 1`` by
+    position.  The exact rank is computed without gathering the list
+    anywhere: rows are range-partitioned by position, each partition is
+    ranked locally, and partition offsets come from the (few) per-partition
+    counts.  The numbered list is written to ``folder``; returns it and the
+    number of commits.
     """
-    pending = pending_conditions(load_conditions(worklist), stored)
-    ids = [r.concept_set_id for r in pending.orderBy("position").select("concept_set_id").collect()]
-    if not ids:
-        return []
-    size = len(ids) if not sets_per_commit else int(sets_per_commit)
-    return [ids[i : i + size] for i in range(0, len(ids), size)]
+    from termjury.sources.results import stage
+
+    rows = pending.select("position", "concept_set_id")
+    if not sets_per_commit:
+        numbered = stage(rows.withColumn("commit", F.lit(0).cast("long")), folder)
+        return numbered, 1 if numbered.limit(1).count() else 0
+    k = int(sets_per_commit)
+    parts = max(1, rows.sparkSession.sparkContext.defaultParallelism)
+    ranged = stage(
+        rows.repartitionByRange(parts, "position").withColumn("part", F.spark_partition_id()),
+        f"{folder}-ranged",
+    )
+    counts = ranged.groupBy("part").agg(F.count("*").alias("n"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    local = Window.partitionBy("part").orderBy("position")
+    numbered = stage(
+        join_lookup(ranged, offsets, "part").select(
+            "position",
+            "concept_set_id",
+            F.floor((F.col("offset") + F.row_number().over(local) - 1) / k).cast("long").alias("commit"),
+        ),
+        folder,
+    )
+    last = numbered.agg(F.max("commit")).first()[0]
+    return numbered, 0 if last is None else int(last) + 1
+
+
+def _commit_sets(numbered: DataFrame, i: int, sets_per_commit: int | None) -> DataFrame | list[int]:
+    """The set ids of commit ``i``: a list of at most ``sets_per_commit`` ids,
+    or, with a single unbounded commit, a one-column DataFrame."""
+    chosen = numbered.where(F.col("commit") == i).select("concept_set_id")
+    if not sets_per_commit:
+        return chosen
+    return [r.concept_set_id for r in chosen.collect()]
+
+
+def _only_sets(df: DataFrame, sets: DataFrame | list[int]) -> DataFrame:
+    if isinstance(sets, DataFrame):
+        return join_lookup(df, sets, "concept_set_id", "left_semi")
+    return df.where(F.col("concept_set_id").isin(sets))
 
 
 def review_batch(
     concepts: DataFrame,
     worklist: DataFrame,
-    set_ids: Sequence[int],
+    set_ids: DataFrame | Sequence[int],
     reviewer: Reviewer,
     target: str,
     fmt: str = "parquet",
 ) -> bool:
-    """Review and commit one batch of worklist sets; False when it stored nothing."""
-    conditions = load_conditions(worklist.where(F.col("concept_set_id").isin(list(set_ids))))
+    """Review and commit one batch of worklist sets; False when it stored nothing.
+
+    ``set_ids`` is a list of ids or a one-column DataFrame of them.
+    """
+    sets = set_ids if isinstance(set_ids, DataFrame) else list(set_ids)
+    conditions = load_conditions(_only_sets(worklist, sets))
     return review_conditions_batch(conditions, concepts, reviewer, target, fmt)
 
 
@@ -158,7 +203,9 @@ def _commit_if_any(results: DataFrame, target: str, fmt: str) -> bool:
 def _review_with_run_prompts(
     concepts: DataFrame,
     worklist: DataFrame,
-    batches: list[list[int]],
+    numbered: DataFrame,
+    commits: int,
+    sets_per_commit: int | None,
     names: list[str],
     client_factory: ClientFactory,
     target: str,
@@ -167,7 +214,7 @@ def _review_with_run_prompts(
     fmt: str,
     **call_options,
 ) -> None:
-    """The built-in review of all batches of one run.
+    """The built-in review of all commits of one run.
 
     The prompts of every pending set are computed once and stored in the
     run's work folder; each commit then reads only the row groups of its own
@@ -176,9 +223,10 @@ def _review_with_run_prompts(
     from termjury.session import work_folder
     from termjury.sources.results import stage
 
-    pending_ids = [i for batch in batches for i in batch]
-    conditions = load_conditions(worklist.where(F.col("concept_set_id").isin(pending_ids)))
-    # Sorted by set within each file, so a batch's set filter skips the row
+    conditions = load_conditions(
+        join_lookup(worklist, numbered.select("concept_set_id"), "concept_set_id", "left_semi")
+    )
+    # Sorted by set within each file, so a commit's set filter skips the row
     # groups of other sets using the Parquet statistics.
     prompts = stage(
         prompts_for_conditions(concepts, conditions, rubric, types).sortWithinPartitions(
@@ -187,8 +235,9 @@ def _review_with_run_prompts(
         work_folder(concepts.sparkSession, "run-prompts"),
     )
     keep = ["condition", "concept_set_id", "concept_id", "concept_name", "llm_model"]
-    for set_ids in batches:
-        tasks = fan_out_models(prompts.where(F.col("concept_set_id").isin(list(set_ids))), names)
+    for i in range(commits):
+        sets = _commit_sets(numbered, i, sets_per_commit)
+        tasks = fan_out_models(_only_sets(prompts, sets), names)
         evaluated = evaluate_with_retry(tasks, client_factory, keep=keep, **call_options)
         _commit_if_any(as_results(evaluated), target, fmt)
 
@@ -217,16 +266,21 @@ def review_conditions(
     """
     require_columns(concepts.columns, REQUIRED_CONCEPT_COLUMNS)
     spark = concepts.sparkSession
+    from termjury.session import work_folder
+
     stored = load_results(spark, target, fmt)
-    batches = pending_batches(worklist, stored, sets_per_commit)
+    pending = pending_conditions(load_conditions(worklist), stored)
+    # Fixed before any write, so the run's own commits do not change it.
+    numbered, commits = number_commits(pending, sets_per_commit, work_folder(spark, "pending"))
     if max_batches is not None:
-        batches = batches[: int(max_batches)]
+        commits = min(commits, int(max_batches))
     if reviewer is not None:
-        for set_ids in batches:
-            review_batch(concepts, worklist, set_ids, reviewer, target, fmt)
-    elif batches:
+        for i in range(commits):
+            sets = _commit_sets(numbered, i, sets_per_commit)
+            review_batch(concepts, worklist, sets, reviewer, target, fmt)
+    elif commits:
         _review_with_run_prompts(
-            concepts, worklist, batches, model_names(models), client_factory, target,
-            rubric, types, fmt, **call_options,
+            concepts, worklist, numbered, commits, sets_per_commit, model_names(models),
+            client_factory, target, rubric, types, fmt, **call_options,
         )
     return load_results(spark, target, fmt)

@@ -153,3 +153,15 @@ def test_single_set_review_replaces_table(spark, concepts, scratch):
     assert out.count() == 12 and "condition" not in out.columns
     empty = review_concept_set(concepts, worklist, ["m1"], plain_factory(), os.path.join(scratch, "none"), 99)
     assert empty.count() == 0 and not os.path.exists(os.path.join(scratch, "none"))
+
+
+@pytest.mark.parametrize("k", [1, 3, 10, None])
+def test_commit_numbers_follow_worklist_order(spark, scratch, k):
+    from termjury.plans.review import number_commits
+
+    positions = [p * 7 + (p % 3) for p in range(200)]
+    pending = spark.createDataFrame([(p, 1000 + i) for i, p in enumerate(reversed(positions))], WORKLIST.rsplit(",", 2)[0])
+    numbered, commits = number_commits(pending.repartition(5), k, os.path.join(scratch, "pending"))
+    got = sorted((r.position, r.commit) for r in numbered.collect())
+    assert got == [(p, i // k if k else 0) for i, p in enumerate(sorted(positions))]
+    assert commits == (-(-200 // k) if k else 1)
