@@ -195,7 +195,7 @@ def _commit_if_any(results: DataFrame, target: str, fmt: str) -> bool:
     if staged.limit(1).count() == 0:
         return False
     if is_path(target) and fmt == "parquet":
-        return append_results(staged, target) > 0
+        return append_results(staged, target, staged=True) > 0
     commit_results(staged, target, fmt)
     return True
 

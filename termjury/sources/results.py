@@ -196,15 +196,21 @@ def _stored_schema(spark: SparkSession, location: str) -> T.StructType | None:
     return spark.read.parquet(location).schema
 
 
-def append_results(new: DataFrame, location: str) -> int:
+def append_results(new: DataFrame, location: str, staged: bool = False) -> int:
     """Append ``new`` to a results folder; return the number of sets published.
 
-    The rows are computed and written once, into a hidden staging folder
-    inside the table, and each set's folder is then published with one
-    rename.  If the stored columns differ from the new ones, the union by name
-    is written completely first and only then replaces the table.
+    ``new`` is first computed once into the work folder unless ``staged``
+    says it already reads stored files (sizing the sets reads it twice).  The
+    rows are then written by set into a hidden staging folder inside the
+    table, and each set's folder is published with one rename.  If the stored
+    columns differ from the new ones, the union by name is written completely
+    first and only then replaces the table.
     """
     spark = new.sparkSession
+    if not staged:
+        from termjury.session import work_folder
+
+        new = stage(new, work_folder(spark, "commit"))
     stored_schema = _stored_schema(spark, location)
     staging = f"{location.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}"
     _by_set_buckets(new).write.mode("errorifexists").partitionBy(*_partitioned(new)).parquet(staging)
@@ -221,17 +227,26 @@ def append_results(new: DataFrame, location: str) -> int:
     return len(staged_sets)
 
 
-# Each set's rows are spread over this many write tasks, so a set holding a
-# large share of the rows is still written in parallel while the number of
-# files per set stays small.
-SET_WRITE_BUCKETS = 4
+# Rows of one set written by one task: a set's rows are spread over
+# ceil(rows / ROWS_PER_WRITE_TASK) tasks, so a set holding a large share of
+# the rows is written in parallel while a small set stays in one file.
+ROWS_PER_WRITE_TASK = 200_000
 
 
 def _by_set_buckets(df: DataFrame) -> DataFrame:
+    """Route each set's rows to a number of write tasks that fits its size."""
     if PARTITION_COLUMN not in df.columns:
         return df
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c != PARTITION_COLUMN]), F.lit(SET_WRITE_BUCKETS))
-    return df.repartition(F.col(PARTITION_COLUMN), salt)
+    from termjury.operators.joins import join_lookup
+
+    sizes = df.groupBy(PARTITION_COLUMN).agg(
+        F.greatest(F.ceil(F.count("*") / F.lit(ROWS_PER_WRITE_TASK)), F.lit(1)).alias("__buckets")
+    )
+    rest = [F.col(c) for c in df.columns if c != PARTITION_COLUMN]
+    salted = join_lookup(df, sizes, PARTITION_COLUMN).withColumn(
+        "__bucket", F.pmod(F.xxhash64(*rest), F.col("__buckets"))
+    )
+    return salted.repartition(F.col(PARTITION_COLUMN), F.col("__bucket")).select(*df.columns)
 
 
 def _folder_layout(schema: T.StructType) -> T.StructType:
