@@ -116,7 +116,7 @@ def overwrite_results(df: DataFrame, location: str, fmt: str = "parquet") -> Dat
     staged = stage(df, work_folder(spark, "overwrite"))
     parts = _partitioned(staged)
     if is_path(location):
-        staged.write.mode("overwrite").format(fmt).partitionBy(*parts).save(location)
+        _by_set_buckets(staged).write.mode("overwrite").format(fmt).partitionBy(*parts).save(location)
         if fmt == "parquet":
             return spark.read.schema(df.schema).parquet(location).select(*df.columns)
         return spark.read.format(fmt).load(location).select(*df.columns)
