@@ -135,8 +135,15 @@ def _run_partition(
 
 
 def _spread(tasks: DataFrame, partitions: int | None) -> DataFrame:
+    """Spread tasks evenly by a hash of the whole task.
+
+    Hash partitioning is deterministic, so a re-run task gets the same rows
+    without the local sort that round-robin partitioning needs for that.
+    """
+    from pyspark.sql import functions as F
+
     n = partitions or max(1, tasks.sparkSession.sparkContext.defaultParallelism * 2)
-    return tasks.repartition(n)
+    return tasks.repartition(n, F.xxhash64(*[F.col(c) for c in tasks.columns]))
 
 
 def evaluate_with_retry(
