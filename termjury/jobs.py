@@ -170,6 +170,11 @@ def attach_concept_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.attach_concept_names(results(spark, data_dir), _tables(spark, data_dir).concepts())
 
 
+def misattached_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows whose name does not belong to their concept id in their set."""
+    return reports.misattached_names(results(spark, data_dir), _tables(spark, data_dir).concepts())
+
+
 def failed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.failed_reviews(results(spark, data_dir))
 

@@ -184,6 +184,19 @@ LEFT JOIN (SELECT concept_id, min(concept_name) AS name FROM concept_candidates
   ON n.concept_id = r.concept_id
 """
 
+MISATTACHED_NAMES_SQL = """
+WITH s AS (SELECT concept_set_id, concept_id, concept_name, count(*) AS rows
+           FROM review_results WHERE concept_name IS NOT NULL GROUP BY 1, 2, 3),
+     c AS (SELECT concept_set_id, concept_id,
+                  list_sort(list(DISTINCT concept_name) FILTER (WHERE concept_name IS NOT NULL))
+                    AS candidate_names
+           FROM concept_candidates GROUP BY 1, 2)
+SELECT s.concept_set_id, s.concept_id, s.concept_name, s.rows,
+       coalesce(c.candidate_names, []) AS candidate_names
+FROM s LEFT JOIN c ON c.concept_set_id = s.concept_set_id AND c.concept_id = s.concept_id
+WHERE NOT coalesce(list_contains(c.candidate_names, s.concept_name), false)
+"""
+
 FAILED_REVIEWS_SQL = """
 SELECT condition, concept_set_id, concept_id, concept_name, llm_model, processing_error,
        parse_error, raw_llm_output
@@ -278,6 +291,7 @@ JOB_SQL = {
     "model_coverage": MODEL_COVERAGE_SQL,
     "reconcile_counts": RECONCILE_COUNTS_SQL,
     "attach_concept_names": ATTACH_CONCEPT_NAMES_SQL,
+    "misattached_names": MISATTACHED_NAMES_SQL,
     "failed_reviews": FAILED_REVIEWS_SQL,
     "score_distribution": SCORE_DISTRIBUTION_SQL,
     "model_agreement": MODEL_AGREEMENT_SQL,

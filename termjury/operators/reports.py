@@ -183,6 +183,35 @@ def attach_concept_names(results: DataFrame, concepts: DataFrame) -> DataFrame:
     )
 
 
+def misattached_names(results: DataFrame, concepts: DataFrame) -> DataFrame:
+    """Stored names that are not candidate names of their id in their set.
+
+    Such rows come from attaching names by row position rather than by id.
+    One row per (set, id, stored name) with the stored rows affected and the
+    id's candidate names in that set (ascending; empty if it has none).
+    """
+    stored = (
+        results.where(F.col("concept_name").isNotNull())
+        .groupBy("concept_set_id", "concept_id", "concept_name")
+        .agg(F.count("*").alias("rows"))
+    )
+    candidates = (
+        concepts.select("concept_set_id", "concept_id", "concept_name")
+        .distinct()
+        .groupBy("concept_set_id", "concept_id")
+        .agg(F.array_sort(F.collect_set("concept_name")).alias("candidate_names"))
+    )
+    joined = join_lookup(stored, candidates, ["concept_set_id", "concept_id"], "left")
+    known = F.coalesce(F.array_contains("candidate_names", F.col("concept_name")), F.lit(False))
+    return joined.where(~known).select(
+        "concept_set_id",
+        "concept_id",
+        "concept_name",
+        "rows",
+        F.coalesce(F.col("candidate_names"), F.array().cast("array<string>")).alias("candidate_names"),
+    )
+
+
 def failed_reviews(results: DataFrame) -> DataFrame:
     """Stored rows whose every attempt failed."""
     return results.where(~F.col("parse_success")).select(
