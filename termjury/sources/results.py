@@ -310,11 +310,11 @@ def _commit_catalog(new: DataFrame, name: str, fmt: str) -> DataFrame:
     spark = new.sparkSession
     if not spark.catalog.tableExists(name):
         new.write.format(fmt).partitionBy(*_partitioned(new)).saveAsTable(name)
-        return spark.table(name)
+        return align_results(spark.table(name), extra=True)
     stored = spark.table(name)
     if sorted(stored.columns) == sorted(new.columns):
-        new.select(*stored.columns).write.format(fmt).mode("append").saveAsTable(name)
-        return spark.table(name)
+        new.select(*stored.columns).write.insertInto(name)
+        return align_results(spark.table(name), extra=True)
     from termjury.session import work_folder
 
     union = stage(union_results(stored, new), work_folder(spark, "union"))
@@ -325,4 +325,4 @@ def _commit_catalog(new: DataFrame, name: str, fmt: str) -> DataFrame:
         .partitionBy(*_partitioned(union))
         .saveAsTable(name)
     )
-    return spark.table(name)
+    return align_results(spark.table(name), extra=True)

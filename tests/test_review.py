@@ -165,3 +165,15 @@ def test_commit_numbers_follow_worklist_order(spark, scratch, k):
     got = sorted((r.position, r.commit) for r in numbered.collect())
     assert got == [(p, i // k if k else 0) for i, p in enumerate(sorted(positions))]
     assert commits == (-(-200 // k) if k else 1)
+
+
+def test_review_into_catalog_table(spark, concepts):
+    name = "termjury_review_catalog"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    worklist = _worklist(spark, [(0, 1, "Asthma", "c1"), (1, 2, "Gout", "")])
+    calls = spark.sparkContext.accumulator(0)
+    out = review_conditions(concepts, worklist, ["m"], plain_factory(calls), name, sets_per_commit=1)
+    assert out.columns == list(RESULT_COLUMNS) and out.count() == 6 and calls.value == 6
+    again = review_conditions(concepts, worklist, ["m"], plain_factory(calls), name)
+    assert again.count() == 6 and calls.value == 6
+    spark.sql(f"DROP TABLE {name}")

@@ -68,3 +68,18 @@ def test_union_by_name(spark):
     out = store.union_results(all_rows, new)
     assert out.columns == list(RESULT_COLUMNS)
     assert out.where(F.col("condition").isNull()).count() >= all_rows.count()
+
+
+def test_catalog_table_round_trip(spark):
+    name = "termjury_results_roundtrip"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    assert store.load_results(spark, name).count() == 0
+    all_rows = stored(spark).withColumn("concept_set_id", (F.col("concept_id") % 2 + 1).cast("bigint"))
+    store.commit_results(all_rows.where(F.col("concept_set_id") == 1), name)
+    out = store.commit_results(all_rows.where(F.col("concept_set_id") == 2), name)
+    assert diff_rows(rows(out.select(*RESULT_COLUMNS)), rows(all_rows)) == []
+    loaded = store.load_results(spark, name)
+    assert loaded.columns == list(RESULT_COLUMNS) and loaded.count() == all_rows.count()
+    one = store.overwrite_results(all_rows.where(F.col("concept_set_id") == 1), name)
+    assert one.count() == all_rows.where(F.col("concept_set_id") == 1).count()
+    spark.sql(f"DROP TABLE {name}")
