@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -16,3 +16,8 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def start_every(writer: DataStreamWriter, checkpoint: str, every: str) -> StreamingQuery:
+    """Start a long-running query that processes new input every ``every``."""
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()

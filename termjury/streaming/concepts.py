@@ -10,12 +10,13 @@ never dropped as late.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from termjury.operators.concepts import type_in, with_concept_text
 from termjury.schema import CONCEPT_SCHEMA, MULTI_SET_TYPES, TERM_KEY
 from termjury.session import work_folder
 from termjury.sources.tables import CANDIDATES, TableFolder
-from termjury.streaming.common import run_available
+from termjury.streaming.common import run_available, start_every
 
 
 def prepared_term_stream(candidates: DataFrame, worklist: DataFrame, types=MULTI_SET_TYPES) -> DataFrame:
@@ -36,3 +37,13 @@ def prepare_concepts_stream(
     terms = prepared_term_stream(tables.stream(CANDIDATES, CONCEPT_SCHEMA), tables.worklist())
     run_available(terms.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
     return spark.read.schema(terms.schema).parquet(sink)
+
+
+def start_prepare_concepts_stream(
+    spark: SparkSession, data_dir: str, sink: str, checkpoint: str, every: str = "1 minute"
+) -> StreamingQuery:
+    """Keep ``sink`` current with the prepared terms of newly arriving candidates."""
+    tables = TableFolder(spark, data_dir)
+    terms = prepared_term_stream(tables.stream(CANDIDATES, CONCEPT_SCHEMA), tables.worklist())
+    writer = terms.writeStream.format("parquet").option("path", sink).outputMode("append")
+    return start_every(writer, checkpoint, every)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from termjury.operators.conditions import load_conditions
 from termjury.operators.concepts import prepare_sets
@@ -18,16 +19,10 @@ from termjury.operators.reports import progress_from_counts
 from termjury.schema import RESULT_SCHEMA
 from termjury.session import work_folder
 from termjury.sources.tables import RESULTS, TableFolder
-from termjury.streaming.common import run_available
+from termjury.streaming.common import run_available, start_every
 
 
-def review_progress_stream(
-    spark: SparkSession, data_dir: str, counts: str | None = None, checkpoint: str | None = None
-) -> DataFrame:
-    base = work_folder(spark, "progress")
-    counts = counts or f"{base}/counts"
-    checkpoint = checkpoint or f"{base}/checkpoint"
-    tables = TableFolder(spark, data_dir)
+def _counts_writer(tables: TableFolder, counts: str):
     stream = tables.stream(RESULTS, RESULT_SCHEMA)
     completed = stream.groupBy("concept_set_id", "llm_model").count().withColumnRenamed(
         "count", "completed"
@@ -36,7 +31,12 @@ def review_progress_stream(
     def replace_counts(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(counts)
 
-    run_available(completed.writeStream.outputMode("complete").foreachBatch(replace_counts), checkpoint)
+    return completed.writeStream.outputMode("complete").foreachBatch(replace_counts)
+
+
+def progress_report(spark: SparkSession, data_dir: str, counts: str) -> DataFrame:
+    """The progress table from the latest stored counts and the current tasks."""
+    tables = TableFolder(spark, data_dir)
     names = model_names(select_models(tables.models()))
     prepared = prepare_sets(tables.concepts(), load_conditions(tables.worklist()))
     tasks = (
@@ -46,3 +46,21 @@ def review_progress_stream(
     )
     stored = spark.read.schema("concept_set_id bigint, llm_model string, completed long").parquet(counts)
     return progress_from_counts(tasks, stored)
+
+
+def review_progress_stream(
+    spark: SparkSession, data_dir: str, counts: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Count all results available now into ``counts``; return the progress table."""
+    base = work_folder(spark, "progress")
+    counts = counts or f"{base}/counts"
+    checkpoint = checkpoint or f"{base}/checkpoint"
+    run_available(_counts_writer(TableFolder(spark, data_dir), counts), checkpoint)
+    return progress_report(spark, data_dir, counts)
+
+
+def start_review_progress_stream(
+    spark: SparkSession, data_dir: str, counts: str, checkpoint: str, every: str = "1 minute"
+) -> StreamingQuery:
+    """Keep ``counts`` current; read the table any time with ``progress_report``."""
+    return start_every(_counts_writer(TableFolder(spark, data_dir), counts), checkpoint, every)

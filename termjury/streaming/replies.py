@@ -11,13 +11,14 @@ number of reply ids is large.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from termjury.operators.call_log import parse_replies
 from termjury.schema import CALL_LOG_SCHEMA, VERDICT_FIELDS
 from termjury.session import work_folder
 from termjury.sources.tables import CALL_LOG, TableFolder
-from termjury.streaming.common import run_available
+from termjury.streaming.common import run_available, start_every
 
 OUTPUT = ("reply_id", *VERDICT_FIELDS, "parse_ok", "error_kind")
 
@@ -41,3 +42,12 @@ def parse_replies_stream(
     parsed = parsed_reply_stream(stream)
     run_available(parsed.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
     return spark.read.schema(parsed.schema).parquet(sink)
+
+
+def start_parse_replies_stream(
+    spark: SparkSession, data_dir: str, sink: str, checkpoint: str, every: str = "1 minute"
+) -> StreamingQuery:
+    """Keep ``sink`` current with the verdicts of new call-log rows."""
+    parsed = parsed_reply_stream(TableFolder(spark, data_dir).stream(CALL_LOG, CALL_LOG_SCHEMA))
+    writer = parsed.writeStream.format("parquet").option("path", sink).outputMode("append")
+    return start_every(writer, checkpoint, every)

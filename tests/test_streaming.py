@@ -64,3 +64,17 @@ def test_review_progress_stream_restarts(spark, scratch):
     split_copy(src, dst, "review_results", 3, 3)
     got = review_progress_stream(spark, dst, counts, ck)
     assert diff_rows(rows(got), rows(jobs.review_progress(spark, src))) == []
+
+
+def test_long_running_stream_starts_and_stops(spark, scratch):
+    from termjury.streaming.replies import start_parse_replies_stream
+
+    src = data_dir("odd")
+    sink, ck = os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
+    query = start_parse_replies_stream(spark, src, sink, ck, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(sink)
+    assert diff_rows(rows(got.select(*jobs.parse_verdicts(spark, src).columns)), rows(jobs.parse_verdicts(spark, src))) == []
