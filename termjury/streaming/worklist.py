@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from termjury.functions.rubric import DEFAULT_RUBRIC
 from termjury.operators.conditions import load_conditions, pending_conditions
@@ -21,7 +22,20 @@ from termjury.plans.review import built_in_reviewer, review_conditions_batch
 from termjury.schema import MULTI_SET_TYPES, WORKLIST_SCHEMA
 from termjury.sources.results import load_results
 from termjury.sources.tables import WORKLIST, TableFolder
-from termjury.streaming.common import run_available
+from termjury.streaming.common import run_available, start_every
+
+
+def _worklist_writer(spark, data_dir, concepts, models, client_factory, target, rubric, types, fmt):
+    reviewer = built_in_reviewer(models, client_factory, rubric, types)
+    entries = TableFolder(spark, data_dir).stream(WORKLIST, WORKLIST_SCHEMA)
+
+    def review_entries(batch: DataFrame, batch_id: int) -> None:
+        firsts = load_conditions(batch)
+        todo = pending_conditions(firsts, load_results(spark, target, fmt))
+        if todo.limit(1).count() > 0:
+            review_conditions_batch(todo, concepts, reviewer, target, fmt)
+
+    return entries.writeStream.foreachBatch(review_entries)
 
 
 def review_worklist_stream(
@@ -36,15 +50,25 @@ def review_worklist_stream(
     types: Sequence[str] = MULTI_SET_TYPES,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Review every worklist entry of ``data_dir`` as it arrives; return the table."""
-    reviewer = built_in_reviewer(models, client_factory, rubric, types)
-    entries = TableFolder(spark, data_dir).stream(WORKLIST, WORKLIST_SCHEMA)
+    """Review every worklist entry of ``data_dir`` available now; return the table."""
+    writer = _worklist_writer(spark, data_dir, concepts, models, client_factory, target, rubric, types, fmt)
+    run_available(writer, checkpoint)
+    return load_results(spark, target, fmt)
 
-    def review_entries(batch: DataFrame, batch_id: int) -> None:
-        firsts = load_conditions(batch)
-        todo = pending_conditions(firsts, load_results(spark, target, fmt))
-        if todo.limit(1).count() > 0:
-            review_conditions_batch(todo, concepts, reviewer, target, fmt)
 
-    run_available(entries.writeStream.foreachBatch(review_entries), checkpoint)
-    return load_results(spark, target, fmt)
+def start_review_worklist_stream(
+    spark: SparkSession,
+    data_dir: str,
+    concepts: DataFrame,
+    models: Iterable[str],
+    client_factory: ClientFactory,
+    target: str,
+    checkpoint: str,
+    rubric: str = DEFAULT_RUBRIC,
+    types: Sequence[str] = MULTI_SET_TYPES,
+    fmt: str = "parquet",
+    every: str = "1 minute",
+) -> StreamingQuery:
+    """Review new worklist entries every ``every`` until stopped."""
+    writer = _worklist_writer(spark, data_dir, concepts, models, client_factory, target, rubric, types, fmt)
+    return start_every(writer, checkpoint, every)
