@@ -111,11 +111,3 @@ def with_verdict(df: DataFrame, block: str) -> DataFrame:
         )
     staged = staged.withColumn("parse_ok", ok)
     return _drop_tmp(staged)
-
-
-def parse_error_message(kind: Column) -> Column:
-    """The stored `parse_error` text for an error kind column; '' for NULL."""
-    expr = F.lit("")
-    for k, msg in PARSE_ERROR_MESSAGES.items():
-        expr = F.when(kind == k, F.lit(msg)).otherwise(expr)
-    return expr

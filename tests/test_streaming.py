@@ -78,3 +78,24 @@ def test_long_running_stream_starts_and_stops(spark, scratch):
         query.stop()
     got = spark.read.parquet(sink)
     assert diff_rows(rows(got.select(*jobs.parse_verdicts(spark, src).columns)), rows(jobs.parse_verdicts(spark, src))) == []
+
+
+def test_long_running_prepare_and_progress_streams(spark, scratch):
+    from termjury.streaming.concepts import start_prepare_concepts_stream
+    from termjury.streaming.progress import progress_report, start_review_progress_stream
+
+    src = data_dir("odd")
+    terms, counts = os.path.join(scratch, "terms"), os.path.join(scratch, "counts")
+    queries = [
+        start_prepare_concepts_stream(spark, src, terms, os.path.join(scratch, "ck1"), every="1 second"),
+        start_review_progress_stream(spark, src, counts, os.path.join(scratch, "ck2"), every="1 second"),
+    ]
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    prepared = jobs.prepare_all_sets(spark, src)
+    assert diff_rows(rows(spark.read.parquet(terms).select(*prepared.columns)), rows(prepared)) == []
+    assert diff_rows(rows(progress_report(spark, src, counts)), rows(jobs.review_progress(spark, src))) == []
