@@ -35,7 +35,7 @@ def conflicting_concept_names(concepts: DataFrame) -> DataFrame:
         .groupBy("concept_id")
         .agg(
             F.array_sort(F.collect_set("concept_name")).alias("names"),
-            F.count_distinct("concept_set_id").alias("sets"),
+            F.size(F.collect_set("concept_set_id")).cast("long").alias("sets"),
             F.max(F.col("concept_name").isNull()).alias("has_null"),
         )
     )
@@ -244,7 +244,7 @@ def model_agreement(results: DataFrame) -> DataFrame:
     ok = F.col("parse_success")
     groups = results.groupBy("concept_set_id", F.col("raw_llm_input").alias("prompt")).agg(
         F.array_sort(F.collect_set("concept_id")).alias("concept_ids"),
-        F.count_distinct(F.when(ok, F.col("llm_model"))).alias("models"),
+        F.size(F.collect_set(F.when(ok, F.col("llm_model")))).cast("long").alias("models"),
         F.array_sort(F.collect_set(F.when(ok, F.col("relevance_score")))).alias("scores"),
     )
     return groups.select(
@@ -301,9 +301,14 @@ def progress_from_counts(tasks: DataFrame, completed: DataFrame) -> DataFrame:
 
 
 def distinct_prompts(tasks: DataFrame) -> DataFrame:
-    """Tasks and exactly distinct prompt strings per model."""
-    return tasks.groupBy("llm_model").agg(
-        F.count("*").alias("tasks"), F.count_distinct("prompt").alias("distinct_prompts")
+    """Tasks and exactly distinct prompt strings per model.
+
+    Two plain aggregations (per prompt, then per model) shuffle each prompt
+    once, where a distinct count next to a row count would expand the rows.
+    """
+    per_prompt = tasks.groupBy("llm_model", "prompt").agg(F.count("*").alias("__n"))
+    return per_prompt.groupBy("llm_model").agg(
+        F.sum("__n").alias("tasks"), F.count("*").alias("distinct_prompts")
     )
 
 
