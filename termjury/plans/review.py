@@ -188,16 +188,21 @@ def _commit_if_any(results: DataFrame, target: str, fmt: str) -> bool:
     the Python output per task, which measured about three times slower than
     a flat write followed by a by-set write from the staged Parquet.
     """
-    from termjury.session import work_folder
+    from termjury.session import remove_own_folder, work_folder
     from termjury.sources.results import stage
 
-    staged = stage(results, work_folder(results.sparkSession, "batch"))
-    if staged.limit(1).count() == 0:
-        return False
-    if is_path(target) and fmt == "parquet":
-        return append_results(staged, target, staged=True) > 0
-    commit_results(staged, target, fmt)
-    return True
+    spark = results.sparkSession
+    folder = work_folder(spark, "batch")
+    staged = stage(results, folder)
+    try:
+        if staged.limit(1).count() == 0:
+            return False
+        if is_path(target) and fmt == "parquet":
+            return append_results(staged, target, staged=True) > 0
+        commit_results(staged, target, fmt)
+        return True
+    finally:
+        remove_own_folder(spark, folder)
 
 
 def _review_with_run_prompts(
@@ -220,7 +225,7 @@ def _review_with_run_prompts(
     run's work folder; each commit then reads only the row groups of its own
     sets instead of scanning the candidate table again.
     """
-    from termjury.session import work_folder
+    from termjury.session import remove_own_folder, work_folder
     from termjury.sources.results import stage
 
     conditions = load_conditions(
@@ -228,18 +233,22 @@ def _review_with_run_prompts(
     )
     # Sorted by set within each file, so a commit's set filter skips the row
     # groups of other sets using the Parquet statistics.
+    folder = work_folder(concepts.sparkSession, "run-prompts")
     prompts = stage(
         prompts_for_conditions(concepts, conditions, rubric, types).sortWithinPartitions(
             "concept_set_id"
         ),
-        work_folder(concepts.sparkSession, "run-prompts"),
+        folder,
     )
     keep = ["condition", "concept_set_id", "concept_id", "concept_name", "llm_model"]
-    for i in range(commits):
-        sets = _commit_sets(numbered, i, sets_per_commit)
-        tasks = fan_out_models(_only_sets(prompts, sets), names)
-        evaluated = evaluate_with_retry(tasks, client_factory, keep=keep, **call_options)
-        _commit_if_any(as_results(evaluated), target, fmt)
+    try:
+        for i in range(commits):
+            sets = _commit_sets(numbered, i, sets_per_commit)
+            tasks = fan_out_models(_only_sets(prompts, sets), names)
+            evaluated = evaluate_with_retry(tasks, client_factory, keep=keep, **call_options)
+            _commit_if_any(as_results(evaluated), target, fmt)
+    finally:
+        remove_own_folder(concepts.sparkSession, folder)
 
 
 def review_conditions(
@@ -266,21 +275,26 @@ def review_conditions(
     """
     require_columns(concepts.columns, REQUIRED_CONCEPT_COLUMNS)
     spark = concepts.sparkSession
-    from termjury.session import work_folder
+    from termjury.session import remove_own_folder, work_folder
 
     stored = load_results(spark, target, fmt)
     pending = pending_conditions(load_conditions(worklist), stored)
     # Fixed before any write, so the run's own commits do not change it.
-    numbered, commits = number_commits(pending, sets_per_commit, work_folder(spark, "pending"))
+    scratch = work_folder(spark, "pending")
+    numbered, commits = number_commits(pending, sets_per_commit, scratch)
     if max_batches is not None:
         commits = min(commits, int(max_batches))
-    if reviewer is not None:
-        for i in range(commits):
-            sets = _commit_sets(numbered, i, sets_per_commit)
-            review_batch(concepts, worklist, sets, reviewer, target, fmt)
-    elif commits:
-        _review_with_run_prompts(
-            concepts, worklist, numbered, commits, sets_per_commit, model_names(models),
-            client_factory, target, rubric, types, fmt, **call_options,
-        )
+    try:
+        if reviewer is not None:
+            for i in range(commits):
+                sets = _commit_sets(numbered, i, sets_per_commit)
+                review_batch(concepts, worklist, sets, reviewer, target, fmt)
+        elif commits:
+            _review_with_run_prompts(
+                concepts, worklist, numbered, commits, sets_per_commit, model_names(models),
+                client_factory, target, rubric, types, fmt, **call_options,
+            )
+    finally:
+        remove_own_folder(spark, scratch)
+        remove_own_folder(spark, f"{scratch}-ranged")
     return load_results(spark, target, fmt)

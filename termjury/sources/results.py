@@ -206,11 +206,13 @@ def append_results(new: DataFrame, location: str, staged: bool = False) -> int:
     columns differ from the new ones, the union by name is written completely
     first and only then replaces the table.
     """
+    from termjury.session import remove_own_folder, work_folder
+
     spark = new.sparkSession
+    own_copy = None
     if not staged:
-        from termjury.session import work_folder
-
-        new = stage(new, work_folder(spark, "commit"))
+        own_copy = work_folder(spark, "commit")
+        new = stage(new, own_copy)
     stored_schema = _stored_schema(spark, location)
     staging = f"{location.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}"
     _by_set_buckets(new).write.mode("errorifexists").partitionBy(*_partitioned(new)).parquet(staging)
@@ -224,6 +226,9 @@ def append_results(new: DataFrame, location: str, staged: bool = False) -> int:
         _replace_with_union(spark.read.schema(new.schema).parquet(staging).select(*new.columns), location)
     elif staged_sets:
         _publish_sets(spark, staging, location)
+    remove_own_folder(spark, staging)
+    if own_copy is not None:
+        remove_own_folder(spark, own_copy)
     return len(staged_sets)
 
 
