@@ -184,16 +184,33 @@ def _publish_sets(spark: SparkSession, staged: str, location: str) -> None:
 
 
 def _stored_schema(spark: SparkSession, location: str) -> T.StructType | None:
-    """The schema of the stored files; None when no file is stored yet."""
+    """The schema of the stored files; None when no file is stored yet.
+
+    In a folder stored by set, one data file's footer and the set column give
+    the schema, so a commit does not list every set of a large table.
+    """
     if not location_exists(spark, location):
         return None
     fs, path = _fs_path(spark, location)
-    visible = [
-        s for s in fs.listStatus(path) if not s.getPath().getName().startswith(("_", "."))
-    ]
-    if not visible:
-        return None
-    return spark.read.parquet(location).schema
+    entries = fs.listStatusIterator(path)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if not (entry.isDirectory() and name.startswith(PARTITION_COLUMN + "=")):
+            # Not a folder stored by set: let Spark infer the layout.
+            return spark.read.parquet(location).schema
+        files = fs.listStatusIterator(entry.getPath())
+        while files.hasNext():
+            data = files.next()
+            if data.isFile() and not data.getPath().getName().startswith(("_", ".")):
+                found = spark.read.parquet(str(data.getPath())).schema
+                return T.StructType(
+                    [f for f in found.fields if f.name != PARTITION_COLUMN]
+                    + [T.StructField(PARTITION_COLUMN, T.LongType(), True)]
+                )
+    return None
 
 
 def append_results(new: DataFrame, location: str, staged: bool = False) -> int:
