@@ -189,13 +189,13 @@ def _commit_if_any(results: DataFrame, target: str, fmt: str) -> bool:
     a flat write followed by a by-set write from the staged Parquet.
     """
     from termjury.session import remove_own_folder, work_folder
-    from termjury.sources.results import stage
+    from termjury.sources.results import has_rows, stage
 
     spark = results.sparkSession
     folder = work_folder(spark, "batch")
     staged = stage(results, folder)
     try:
-        if staged.limit(1).count() == 0:
+        if not has_rows(spark, folder):
             return False
         if is_path(target) and fmt == "parquet":
             return append_results(staged, target, staged=True) > 0

@@ -183,6 +183,24 @@ def _publish_sets(spark: SparkSession, staged: str, location: str) -> None:
                 raise OSError(f"could not publish {part.getPath()}")
 
 
+def has_rows(spark: SparkSession, folder: str) -> bool:
+    """Whether a flat folder written by ``stage`` holds any row.
+
+    Spark writes no data file for an empty result, so the listing answers
+    without running a job.
+    """
+    fs, path = _fs_path(spark, folder)
+    if not fs.exists(path):
+        return False
+    entries = fs.listStatusIterator(path)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.isFile() and not entry.getPath().getName().startswith(("_", ".")):
+            if entry.getLen() > 0 and spark.read.parquet(str(entry.getPath())).limit(1).count() > 0:
+                return True
+    return False
+
+
 def _stored_schema(spark: SparkSession, location: str) -> T.StructType | None:
     """The schema of the stored files; None when no file is stored yet.
 
