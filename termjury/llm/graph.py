@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termjury.llm.runs import whole_runs
 from termjury.llm.stored import stored
 
 
@@ -40,42 +41,25 @@ def links_in_buckets(entries: DataFrame, near: Callable[[np.ndarray, np.ndarray]
     bucket's distinct values, 8 bytes each, never its rows or pairs.
     """
 
-    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def link(key: np.ndarray, value: np.ndarray) -> pd.DataFrame:
-            starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.empty(0, np.int64)
-            sizes = np.diff(np.r_[starts, len(key)])
-            two = starts[sizes == 2]
-            close = near(value[two], value[two + 1])
-            a, b = [value[two][close]], [value[two + 1][close]]
-            for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
-                if found := spanning_links(value[start : start + size], near):
-                    pairs = np.array(found, np.int64)
-                    a.append(pairs[:, 0])
-                    b.append(pairs[:, 1])
-            a, b = np.concatenate(a), np.concatenate(b)
-            return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)}).drop_duplicates()
-
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            key, value = batch["key"].to_numpy(), batch["value"].to_numpy()
-            if not len(key):
-                continue
-            last = int(np.searchsorted(key, key[-1]))  # the last run may go on in the next batch
-            if last:
-                waiting.append((key[:last], value[:last]))
-                yield link(*(np.concatenate(x) for x in zip(*waiting)))
-                waiting = []
-            elif waiting and waiting[-1][0][0] != key[0]:
-                yield link(*(np.concatenate(x) for x in zip(*waiting)))
-                waiting = []
-            waiting.append((key[last:], value[last:]))
-        if waiting:
-            yield link(*(np.concatenate(x) for x in zip(*waiting)))
+    def link(bucket: pd.DataFrame) -> pd.DataFrame:
+        key, value = bucket["key"].to_numpy(), bucket["value"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        sizes = np.diff(np.r_[starts, len(key)])
+        two = starts[sizes == 2]
+        close = near(value[two], value[two + 1])
+        a, b = [value[two][close]], [value[two + 1][close]]
+        for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
+            if found := spanning_links(value[start : start + size], near):
+                pairs = np.array(found, np.int64)
+                a.append(pairs[:, 0])
+                b.append(pairs[:, 1])
+        a, b = np.concatenate(a), np.concatenate(b)
+        return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)}).drop_duplicates()
 
     return (
         entries.repartition("key")
         .sortWithinPartitions("key", "value")
-        .mapInPandas(runs, "a long, b long")
+        .mapInPandas(lambda batches: map(link, whole_runs(batches, lambda b: b["key"].to_numpy())), "a long, b long")
         .distinct()
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from termjury.llm.mixing import mix
 from termjury.llm.quality import quality, train_quality
+from termjury.llm.repeats import remove_repeats
 from termjury.llm.simhash import simhash_groups
 from termjury.llm.toxicity import toxicity, train_toxicity
 
@@ -55,3 +56,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     model = train_toxicity(docs, labels.where(fold(4) != 2))
     return scored(docs, toxicity(F.col("text"), model), fold(4) == 2)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has."""
+    cut = remove_repeats(table(spark, data_dir, "documents"))
+    return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
