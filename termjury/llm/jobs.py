@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termjury.llm.contamination import leaked_items
 from termjury.llm.mixing import mix
 from termjury.llm.quality import quality, train_quality
 from termjury.llm.repeats import remove_repeats
@@ -62,3 +63,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that an earlier one has."""
     cut = remove_repeats(table(spark, data_dir, "documents"))
     return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items every document holds, copied or paraphrased."""
+    docs = table(spark, data_dir, "documents")
+    found = docs.select("doc_id", leaked_items(docs, table(spark, data_dir, "benchmark")).alias("leaks"))
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.col("leaks.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("leaks.share"), F.lit(0.0)).alias("largest_share"),
+    )
