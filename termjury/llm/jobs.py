@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termjury.llm.contamination import leaked_items
+from termjury.llm.licences import licences
 from termjury.llm.mixing import mix
 from termjury.llm.quality import quality, train_quality
 from termjury.llm.repeats import remove_repeats
 from termjury.llm.simhash import simhash_groups
 from termjury.llm.toxicity import toxicity, train_toxicity
+from termjury.llm.webtext import main_text
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +77,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("leaks.item_id").alias("item_ids"),
         F.coalesce(F.array_max("leaks.share"), F.lit(0.0)).alias("largest_share"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named in every document, with the share of the notice that it holds."""
+    return table(spark, data_dir, "documents").select("doc_id", licences(F.col("text")).alias("licences"))
