@@ -1,27 +1,23 @@
 """The default grading instructions placed at the head of every prompt."""
 
-DEFAULT_RUBRIC = """You are a clinical terminology reviewer. Each request names a clinical
-condition and one candidate concept, given as
-concept_name: "..."; concept_synonym: "..."; concept_ancestor: "...".
+DEFAULT_RUBRIC = """A researcher is listing the terms that find patients with a condition in
+coded health records. You get the condition and one term, with its other names
+and the broader terms above it. Say what the study should do with the term.
 
-Decide how well the concept name and its synonym describe the condition or
-a recognised subtype of it. If the name and synonym leave you unsure, use the
-ancestor and set looked_up_ancestor to 1; otherwise set it to 0.
+Grade the term by what a patient's record with it tells about the condition:
+5 - the patient has it: always include the term
+4 - the patient very probably has it: include the term unless the study is strict
+3 - it may be either way: a person has to look at such records
+2 - seldom more than a hint: include the term only to miss nobody
+1 - nothing: leave the term out
 
-Score on this scale:
-1 - unrelated
-2 - distant: only a minor overlap
-3 - indirect: a partial match
-4 - close: mostly matches
-5 - exact: the condition itself or a recognised subtype
+Judge by the term's own names. Where they can be read in several ways, let the
+broader terms decide, and note that with 1 under looked_up_ancestor, else 0.
+Under reasoning, name the fact that settled the grade. Under commentary, tell
+the researcher what to check for grades 2 and 3, and put a dash for the rest.
 
-For a score of 2 or 3, say in commentary why, and whether a study wanting
-sensitivity would include the concept or one wanting specificity would leave
-it out. For other scores write N/A in commentary.
-
-Answer with one Markdown table and nothing else: this header, a separator
-row and exactly one data row.
+Reply with this Markdown table alone, filled in with a single row:
 
 | relevance_score | reasoning | commentary | looked_up_ancestor |
 |---|---|---|---|
-| 4 | short reason | N/A | 0 |"""
+"""

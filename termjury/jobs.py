@@ -18,7 +18,7 @@ from termjury.operators.models import model_names, select_models
 from termjury.operators.tasks import fan_out_models
 from termjury.schema import SINGLE_SET_TYPES
 from termjury.sources import results as store
-from termjury.sources.tables import TableFolder
+from termjury.sources.tables import OWN_RESULTS, RESULTS, TableFolder
 
 
 def _tables(spark: SparkSession, data_dir: str) -> TableFolder:
@@ -248,7 +248,8 @@ def review_worklist(
 ) -> DataFrame:
     """Resumable review of every pending worklist set with the chosen models.
 
-    ``target`` defaults to the folder's ``review_results`` table; ``model``
+    ``target`` defaults to the folder's ``review_results_by_set`` table, which
+    the first run fills with the rows of ``review_results``; ``model``
     picks one model instead of the defaults.  For remote models pass, e.g.,
     ``termjury.clients.factory_from_models(rows, base_url, key_variable)``.
     """
@@ -257,12 +258,15 @@ def review_worklist(
 
     t = _tables(spark, data_dir)
     names = model_names(select_models(t.models(), model))
+    if target is None:
+        target = t.path(OWN_RESULTS)
+        store.import_results(t.path(RESULTS), target, spark)
     return review_conditions(
         t.concepts(),
         t.worklist(),
         names,
         client_factory,
-        target or t.results_location(),
+        target,
         rubric=rubric or DEFAULT_RUBRIC,
         sets_per_commit=sets_per_commit,
         **call_options,

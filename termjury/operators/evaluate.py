@@ -134,15 +134,22 @@ def _run_partition(
             yield pd.concat([out, values], axis=1)
 
 
+TASKS_PER_PARTITION = 5000
+
+
 def _spread(tasks: DataFrame, partitions: int | None) -> DataFrame:
     """Spread tasks evenly by a hash of the whole task.
 
     Hash partitioning is deterministic, so a re-run task gets the same rows
-    without the local sort that round-robin partitioning needs for that.
+    without the local sort that round-robin partitioning needs for that.  The
+    number of partitions follows the number of tasks, so a lost executor repeats
+    at most TASKS_PER_PARTITION tasks' calls for each partition it worked on.
     """
     from pyspark.sql import functions as F
 
-    n = partitions or max(1, tasks.sparkSession.sparkContext.defaultParallelism * 2)
+    n = partitions or max(
+        tasks.sparkSession.sparkContext.defaultParallelism, -(-tasks.count() // TASKS_PER_PARTITION)
+    )
     return tasks.repartition(n, F.xxhash64(*[F.col(c) for c in tasks.columns]))
 
 

@@ -7,10 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A run grades every task with every chosen model, so the choice is a short
-# list held on the driver; a longer one is almost certainly a mistake.
-MAX_MODELS = 1000
-
 
 def select_models(models: DataFrame, choice: str | None = None) -> DataFrame:
     """The default models (``is_default``), or the one named ``choice``.
@@ -28,15 +24,15 @@ def select_models(models: DataFrame, choice: str | None = None) -> DataFrame:
 
 
 def model_names(models: DataFrame | Iterable[str]) -> list[str]:
-    """Distinct model names in first-seen order, from a list or a models table."""
+    """Distinct model names, a run's parameter: a list's in its order, a models table's sorted."""
     if isinstance(models, DataFrame):
-        rows = models.select("model_name").distinct().orderBy("model_name").limit(MAX_MODELS + 1)
-        names = [r.model_name for r in rows.collect()]
-    else:
-        names = list(models)
-    unique = list(dict.fromkeys(names))
-    if not unique:
+        models = [r.model_name for r in models.select("model_name").distinct().orderBy("model_name").collect()]
+    return list(dict.fromkeys(models))
+
+
+def required_models(models: DataFrame | Iterable[str]) -> list[str]:
+    """The model names of a run that calls them; it needs at least one."""
+    names = model_names(models)
+    if not names:
         raise ValueError("no models given: a review needs at least one model")
-    if len(unique) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} models given")
-    return unique
+    return names

@@ -97,34 +97,3 @@ def nearest_rank_quantiles(
     return picked.groupBy(*groups).agg(
         *[F.max(F.when(F.col("__i") == i, F.col("__v"))).alias(names[i]) for i in range(n_q)]
     )
-
-
-def histogram_quantiles(
-    counts: DataFrame, groups: Sequence[str], value: str, count: str, quantiles: dict[str, float]
-) -> DataFrame:
-    """Exact nearest-rank quantiles from a histogram (one row per group and value).
-
-    Suited to measures with few distinct values, such as text lengths: the
-    window runs over a group's distinct values only, however many rows the
-    group has.
-    """
-    groups = list(groups)
-    upto = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*groups)
-    cum = counts.select(
-        *groups,
-        value,
-        F.sum(count).over(upto).alias("__cum"),
-        F.sum(count).over(whole).alias("__n"),
-    )
-    return cum.groupBy(*groups).agg(
-        *[
-            F.min(
-                F.when(
-                    F.col("__cum") >= F.ceil(F.lit(str(q)).cast("decimal(20,10)") * F.col("__n")),
-                    F.col(value),
-                )
-            ).alias(name)
-            for name, q in quantiles.items()
-        ]
-    )

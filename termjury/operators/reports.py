@@ -29,15 +29,13 @@ def _flag(cond):
 
 def conflicting_concept_names(concepts: DataFrame) -> DataFrame:
     """Concept ids listed under two or more distinct non-NULL names."""
-    per_id = (
-        concepts.select("concept_id", "concept_set_id", "concept_name")
-        .distinct()
-        .groupBy("concept_id")
-        .agg(
-            F.array_sort(F.collect_set("concept_name")).alias("names"),
-            F.size(F.collect_set("concept_set_id")).cast("long").alias("sets"),
-            F.max(F.col("concept_name").isNull()).alias("has_null"),
-        )
+    per_set = concepts.groupBy("concept_id", "concept_set_id").agg(
+        F.collect_set("concept_name").alias("names"), F.max(F.col("concept_name").isNull()).alias("has_null")
+    )
+    per_id = per_set.groupBy("concept_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("names")))).alias("names"),
+        F.count("*").alias("sets"),
+        F.max("has_null").alias("has_null"),
     )
     return per_id.where(F.size("names") >= 2).select(
         "concept_id", "names", F.size("names").cast("long").alias("name_count"), "sets", "has_null"
@@ -171,7 +169,12 @@ def reconcile_counts(results: DataFrame, concepts: DataFrame) -> DataFrame:
 
 def attach_concept_names(results: DataFrame, concepts: DataFrame) -> DataFrame:
     """Fill a stored row's missing name with its id's smallest candidate name."""
-    names = concepts.groupBy("concept_id").agg(F.min("concept_name").alias("__name"))
+    nameless = results.where(F.col("concept_name").isNull()).select("concept_id").distinct()
+    names = (
+        join_lookup(concepts.select("concept_id", "concept_name"), nameless, "concept_id", "left_semi")
+        .groupBy("concept_id")
+        .agg(F.min("concept_name").alias("__name"))
+    )
     joined = join_lookup(results, names, "concept_id", "left")
     return joined.select(
         *[
@@ -277,7 +280,7 @@ def review_progress(
     """Tasks, stored rows and percent done per (set, model)."""
     names = model_names(models)
     prepared = _rows_per_set(prepare_sets(concepts, load_conditions(worklist)), "tasks")
-    tasks = prepared.withColumn("llm_model", F.explode(F.array(*[F.lit(n) for n in names])))
+    tasks = prepared.withColumn("llm_model", F.explode(F.array(*[F.lit(n) for n in names]).cast("array<string>")))
     completed = results.groupBy("concept_set_id", "llm_model").agg(
         F.count("*").alias("completed")
     )
@@ -333,27 +336,19 @@ def estimate_model_calls(tasks: DataFrame, max_attempts: int = 5) -> DataFrame:
 def prompt_length_quantiles(tasks: DataFrame) -> DataFrame:
     """Prompt sizes per set: count, total, max, median and 95th percentile.
 
-    Everything comes from one histogram of (set, length): lengths have few
-    distinct values, so the exact quantiles need no sort of a set's prompts.
+    The built-in exact quantile keeps a count per distinct length, not the rows.
     """
-    from termjury.operators.quantiles import histogram_quantiles
-
-    counts = tasks.groupBy("concept_set_id", F.char_length("prompt").cast("long").alias("chars")).agg(
-        F.count("*").alias("n")
-    )
-    totals = counts.groupBy("concept_set_id").agg(
-        F.sum("n").alias("prompts"),
-        F.sum(F.col("chars") * F.col("n")).cast("long").alias("total_chars"),
-        F.max("chars").alias("max_chars"),
-    )
-    qs = histogram_quantiles(counts, ["concept_set_id"], "chars", "n", {"p50": 0.5, "p95": 0.95})
-    return totals.join(qs, "concept_set_id").select(
-        "concept_set_id",
-        "prompts",
-        "total_chars",
-        "max_chars",
-        F.col("p50").cast("double").alias("p50_chars"),
-        F.col("p95").cast("double").alias("p95_chars"),
+    chars = F.char_length("prompt").cast("long")
+    return (
+        tasks.select("concept_set_id", chars.alias("chars"))
+        .groupBy("concept_set_id")
+        .agg(
+            F.count("*").alias("prompts"),
+            F.sum("chars").alias("total_chars"),
+            F.max("chars").alias("max_chars"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY chars)").cast("double").alias("p50_chars"),
+            F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY chars)").cast("double").alias("p95_chars"),
+        )
     )
 
 

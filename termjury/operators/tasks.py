@@ -16,7 +16,7 @@ from termjury.functions.text import prompt
 from termjury.operators.concepts import prepare_sets
 from termjury.operators.conditions import load_conditions, pending_conditions
 from termjury.operators.joins import join_lookup
-from termjury.operators.models import model_names
+from termjury.operators.models import required_models
 from termjury.schema import MULTI_SET_TYPES
 
 
@@ -26,7 +26,7 @@ def fan_out_models(prepared: DataFrame, models: DataFrame | Iterable[str]) -> Da
     The model list is resolved (and checked to be non-empty) before any work;
     the fan-out is a generator over a literal array, so it needs no shuffle.
     """
-    names = model_names(models)
+    names = required_models(models)
     return prepared.withColumn("llm_model", F.explode(F.array(*[F.lit(n) for n in names])))
 
 

@@ -22,11 +22,19 @@ from termjury.operators.concepts import prepare_concepts
 from termjury.operators.conditions import load_conditions, pending_conditions
 from termjury.operators.joins import join_lookup
 from termjury.operators.evaluate import ClientFactory, evaluate_with_retry
-from termjury.operators.models import model_names
+from termjury.operators.models import required_models
 from termjury.operators.records import as_results, tag_condition
 from termjury.operators.tasks import fan_out_models, prompts_for_conditions
 from termjury.schema import MULTI_SET_TYPES, RECORD_COLUMNS, RECORD_SCHEMA, REQUIRED_CONCEPT_COLUMNS, SINGLE_SET_TYPES
-from termjury.sources.results import append_results, commit_results, is_path, load_results, overwrite_results
+from termjury.sources.results import (
+    append_results,
+    check_target,
+    commit_results,
+    is_path,
+    load_results,
+    location_exists,
+    overwrite_results,
+)
 from termjury.sources.tables import require_columns
 
 # A per-set reviewer: given the conditions of one batch (position,
@@ -54,7 +62,7 @@ def review_concept_set(
     gives an empty result.  Returns the records read back from ``target``.
     """
     require_columns(concepts.columns, REQUIRED_CONCEPT_COLUMNS)
-    names = model_names(models)
+    names = required_models(models)
     spark = concepts.sparkSession
     entry = (
         load_conditions(worklist.where(F.col("concept_set_id") == F.lit(set_id)))
@@ -82,7 +90,7 @@ def built_in_reviewer(
     **call_options,
 ) -> Reviewer:
     """The standard per-set review: prepare, prompt, fan out, call with retries."""
-    names = model_names(models)
+    names = required_models(models)
 
     def review(conditions: DataFrame, concepts: DataFrame) -> DataFrame:
         rows = prompts_for_conditions(concepts, conditions, rubric, types)
@@ -133,6 +141,19 @@ def number_commits(
     return numbered, 0 if last is None else int(last) + 1
 
 
+def by_commit(rows: DataFrame, numbered: DataFrame, folder: str) -> Callable[[int], DataFrame]:
+    """Store the pending sets' rows by commit; returns what reads one commit's rows."""
+    commits = numbered.select("concept_set_id", "commit").distinct()
+    join_lookup(rows, commits, "concept_set_id").write.partitionBy("commit").parquet(folder)
+
+    def read(commit: int) -> DataFrame:
+        part = f"{folder}/commit={commit}"
+        spark = rows.sparkSession
+        return spark.read.schema(rows.schema).parquet(part) if location_exists(spark, part) else rows.limit(0)
+
+    return read
+
+
 def _commit_sets(numbered: DataFrame, i: int, sets_per_commit: int | None) -> DataFrame | list[int]:
     """The set ids of commit ``i``: a list of at most ``sets_per_commit`` ids,
     or, with a single unbounded commit, a one-column DataFrame."""
@@ -210,7 +231,6 @@ def _review_with_run_prompts(
     worklist: DataFrame,
     numbered: DataFrame,
     commits: int,
-    sets_per_commit: int | None,
     names: list[str],
     client_factory: ClientFactory,
     target: str,
@@ -222,29 +242,19 @@ def _review_with_run_prompts(
     """The built-in review of all commits of one run.
 
     The prompts of every pending set are computed once and stored in the
-    run's work folder; each commit then reads only the row groups of its own
-    sets instead of scanning the candidate table again.
+    run's work folder by commit; each commit then reads only its own.
     """
     from termjury.session import remove_own_folder, work_folder
-    from termjury.sources.results import stage
 
     conditions = load_conditions(
         join_lookup(worklist, numbered.select("concept_set_id"), "concept_set_id", "left_semi")
     )
-    # Sorted by set within each file, so a commit's set filter skips the row
-    # groups of other sets using the Parquet statistics.
     folder = work_folder(concepts.sparkSession, "run-prompts")
-    prompts = stage(
-        prompts_for_conditions(concepts, conditions, rubric, types).sortWithinPartitions(
-            "concept_set_id"
-        ),
-        folder,
-    )
+    prompts = by_commit(prompts_for_conditions(concepts, conditions, rubric, types).drop("text"), numbered, folder)
     keep = ["condition", "concept_set_id", "concept_id", "concept_name", "llm_model"]
     try:
         for i in range(commits):
-            sets = _commit_sets(numbered, i, sets_per_commit)
-            tasks = fan_out_models(_only_sets(prompts, sets), names)
+            tasks = fan_out_models(prompts(i), names)
             evaluated = evaluate_with_retry(tasks, client_factory, keep=keep, **call_options)
             _commit_if_any(as_results(evaluated), target, fmt)
     finally:
@@ -260,7 +270,6 @@ def review_conditions(
     rubric: str = DEFAULT_RUBRIC,
     types: Sequence[str] = MULTI_SET_TYPES,
     sets_per_commit: int | None = 100,
-    max_batches: int | None = None,
     reviewer: Reviewer | None = None,
     fmt: str = "parquet",
     **call_options,
@@ -269,32 +278,34 @@ def review_conditions(
 
     Pending sets are committed ``sets_per_commit`` at a time (None: all in
     one commit), so a failure loses at most one batch.
-    ``reviewer`` replaces the built-in per-set review.  ``max_batches`` stops
-    after that many commits (a later call resumes).  A run with nothing
-    pending makes no model call.
+    ``reviewer`` replaces the built-in per-set review; it gets each commit's
+    conditions and candidates.  A run that stops is resumed by calling again.
+    A run with nothing pending makes no model call, and neither does one whose
+    ``target`` cannot be stored into: that raises first.
     """
     require_columns(concepts.columns, REQUIRED_CONCEPT_COLUMNS)
     spark = concepts.sparkSession
     from termjury.session import remove_own_folder, work_folder
 
+    check_target(spark, target, fmt)
     stored = load_results(spark, target, fmt)
     pending = pending_conditions(load_conditions(worklist), stored)
     # Fixed before any write, so the run's own commits do not change it.
     scratch = work_folder(spark, "pending")
     numbered, commits = number_commits(pending, sets_per_commit, scratch)
-    if max_batches is not None:
-        commits = min(commits, int(max_batches))
     try:
         if reviewer is not None:
+            candidates = by_commit(concepts, numbered, f"{scratch}-candidates")
             for i in range(commits):
                 sets = _commit_sets(numbered, i, sets_per_commit)
-                review_batch(concepts, worklist, sets, reviewer, target, fmt)
+                review_batch(candidates(i), worklist, sets, reviewer, target, fmt)
         elif commits:
             _review_with_run_prompts(
-                concepts, worklist, numbered, commits, sets_per_commit, model_names(models),
+                concepts, worklist, numbered, commits, required_models(models),
                 client_factory, target, rubric, types, fmt, **call_options,
             )
     finally:
         remove_own_folder(spark, scratch)
         remove_own_folder(spark, f"{scratch}-ranged")
+        remove_own_folder(spark, f"{scratch}-candidates")
     return load_results(spark, target, fmt)

@@ -141,17 +141,30 @@ def union_results(old: DataFrame, new: DataFrame) -> DataFrame:
     return union.select(*front, *[c for c in union.columns if c not in front])
 
 
-def _same_layout(new: T.StructType, stored: T.StructType) -> bool:
-    """Same columns in the same order with the same types.
+def check_target(spark: SparkSession, location: str, fmt: str = "parquet") -> None:
+    """Refuse a results location that a review could not store into.
 
-    The type of the set column of a folder is inferred from folder names
-    (``int`` when the ids fit), so only its name is compared.
+    Called before any model is: a folder must be Parquet, stored by set, and
+    not a single file.
     """
+    if not is_path(location):
+        return
+    if fmt != "parquet":
+        raise ValueError(f"results folders are stored as parquet, not {fmt}; use a catalog table for {fmt}")
+    fs, path = _fs_path(spark, location)
+    if fs.exists(path) and not fs.getFileStatus(path).isDirectory():
+        raise ValueError(f"{location} is a single file; results are stored in a folder by set")
 
-    def shape(schema: T.StructType):
-        return [(f.name, None if f.name == PARTITION_COLUMN else f.dataType) for f in schema.fields]
 
-    return shape(new) == shape(stored)
+def _check_types(new: T.StructType, stored: T.StructType | None) -> None:
+    """Columns are matched by name; one name cannot hold two types.
+
+    The set column's type is inferred from folder names, so it is not compared.
+    """
+    types = {f.name: f.dataType for f in stored or [] if f.name != PARTITION_COLUMN}
+    clash = [f.name for f in new if types.get(f.name, f.dataType) != f.dataType]
+    if clash:
+        raise ValueError(f"stored columns have other types: {', '.join(clash)}")
 
 
 def _publish_sets(spark: SparkSession, staged: str, location: str) -> None:
@@ -202,32 +215,14 @@ def has_rows(spark: SparkSession, folder: str) -> bool:
 
 
 def _stored_schema(spark: SparkSession, location: str) -> T.StructType | None:
-    """The schema of the stored files; None when no file is stored yet.
-
-    In a folder stored by set, one data file's footer and the set column give
-    the schema, so a commit does not list every set of a large table.
-    """
+    """All columns of the stored files, the set column last; None when no file is stored yet."""
     if not location_exists(spark, location):
         return None
     fs, path = _fs_path(spark, location)
     entries = fs.listStatusIterator(path)
     while entries.hasNext():
-        entry = entries.next()
-        name = entry.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        if not (entry.isDirectory() and name.startswith(PARTITION_COLUMN + "=")):
-            # Not a folder stored by set: let Spark infer the layout.
-            return spark.read.parquet(location).schema
-        files = fs.listStatusIterator(entry.getPath())
-        while files.hasNext():
-            data = files.next()
-            if data.isFile() and not data.getPath().getName().startswith(("_", ".")):
-                found = spark.read.parquet(str(data.getPath())).schema
-                return T.StructType(
-                    [f for f in found.fields if f.name != PARTITION_COLUMN]
-                    + [T.StructField(PARTITION_COLUMN, T.LongType(), True)]
-                )
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return spark.read.option("mergeSchema", "true").parquet(location).schema
     return None
 
 
@@ -237,9 +232,9 @@ def append_results(new: DataFrame, location: str, staged: bool = False) -> int:
     ``new`` is first computed once into the work folder unless ``staged``
     says it already reads stored files (sizing the sets reads it twice).  The
     rows are then written by set into a hidden staging folder inside the
-    table, and each set's folder is published with one rename.  If the stored
-    columns differ from the new ones, the union by name is written completely
-    first and only then replaces the table.
+    table, and each set's folder is published with one rename.  Stored files
+    are never moved or rewritten: columns are read by name, so sets with other
+    columns lie side by side, and what a set lacks reads as NULL.
     """
     from termjury.session import remove_own_folder, work_folder
 
@@ -248,7 +243,6 @@ def append_results(new: DataFrame, location: str, staged: bool = False) -> int:
     if not staged:
         own_copy = work_folder(spark, "commit")
         new = stage(new, own_copy)
-    stored_schema = _stored_schema(spark, location)
     staging = f"{location.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}"
     _by_set_buckets(new).write.mode("errorifexists").partitionBy(*_partitioned(new)).parquet(staging)
     fs, _ = _fs_path(spark, location)
@@ -257,9 +251,7 @@ def append_results(new: DataFrame, location: str, staged: bool = False) -> int:
         st for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging))
         if st.isDirectory() or not st.getPath().getName().startswith(("_", "."))
     ]
-    if stored_schema is not None and not _same_layout(_folder_layout(new.schema), stored_schema):
-        _replace_with_union(spark.read.schema(new.schema).parquet(staging).select(*new.columns), location)
-    elif staged_sets:
+    if staged_sets:
         _publish_sets(spark, staging, location)
     remove_own_folder(spark, staging)
     if own_copy is not None:
@@ -267,6 +259,22 @@ def append_results(new: DataFrame, location: str, staged: bool = False) -> int:
     return len(staged_sets)
 
 
+def import_results(delivered: str, own: str, spark: SparkSession) -> None:
+    """Store delivered results by set in a new folder, unless it is there already.
+
+    The folder appears with one rename once it is complete.
+    """
+    if location_exists(spark, own):
+        return
+    fs, target = _fs_path(spark, own)
+    jvm = spark.sparkContext._jvm
+    making = f"{target.getParent()}/_{target.getName()}-{uuid.uuid4().hex}"
+    rows = load_results(spark, delivered)
+    _by_set_buckets(rows).write.partitionBy(PARTITION_COLUMN).parquet(making)
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(making), target):
+        raise OSError(f"could not name {making} {own}")
+
+
 # Rows of one set written by one task: a set's rows are spread over
 # ceil(rows / ROWS_PER_WRITE_TASK) tasks, so a set holding a large share of
 # the rows is written in parallel while a small set stays in one file.
@@ -283,86 +291,63 @@ def _by_set_buckets(df: DataFrame) -> DataFrame:
         F.greatest(F.ceil(F.count("*") / F.lit(ROWS_PER_WRITE_TASK)), F.lit(1)).alias("__buckets")
     )
     rest = [F.col(c) for c in df.columns if c != PARTITION_COLUMN]
-    salted = join_lookup(df, sizes, PARTITION_COLUMN).withColumn(
-        "__bucket", F.pmod(F.xxhash64(*rest), F.col("__buckets"))
+    # A left join keeps rows without a set id, which match no size.
+    salted = join_lookup(df, sizes, PARTITION_COLUMN, "left").withColumn(
+        "__bucket", F.pmod(F.xxhash64(*rest), F.coalesce("__buckets", F.lit(64)))
     )
     return salted.repartition(F.col(PARTITION_COLUMN), F.col("__bucket")).select(*df.columns)
 
 
-def _folder_layout(schema: T.StructType) -> T.StructType:
-    """Column order of a folder stored by set: the set column last."""
-    return T.StructType(
-        [f for f in schema.fields if f.name != PARTITION_COLUMN]
-        + [f for f in schema.fields if f.name == PARTITION_COLUMN]
-    )
-
-
 def commit_results(new: DataFrame, location: str, fmt: str = "parquet") -> DataFrame:
     """Append reviewed sets to the table and return the whole table read back.
 
-    Stored rows are not rewritten; see :func:`append_results`.
+    Stored rows are not rewritten; see :func:`append_results`.  The result has
+    the columns of both sides, the result columns first.
     """
     spark = new.sparkSession
     if not is_path(location):
         return _commit_catalog(new, location, fmt)
+    check_target(spark, location, fmt)
+    _check_types(new.schema, _stored_schema(spark, location))
     append_results(new, location)
     stored = _stored_schema(spark, location)
     if stored is None:
         return spark.createDataFrame([], new.schema)
-    if _same_layout(_folder_layout(new.schema), stored):
-        return read_results_folder(spark, location, new.schema)
-    declared = {f.name: f.dataType for f in RESULT_SCHEMA.fields}
-    stored = T.StructType(
-        [
-            T.StructField(f.name, declared[f.name], True) if f.name == PARTITION_COLUMN else f
-            for f in stored.fields
-        ]
-    )
-    front = [c for c in RESULT_COLUMNS if c in stored.fieldNames()]
-    order = front + [c for c in stored.fieldNames() if c not in front]
-    return spark.read.schema(stored).parquet(location).select(*order)
+    declared = {f.name: f.dataType for f in (*new.schema, *RESULT_SCHEMA)}
+    schema = T.StructType([T.StructField(f.name, declared.get(f.name, f.dataType), True) for f in stored])
+    front = [c for c in RESULT_COLUMNS if c in schema.names]
+    return spark.read.schema(schema).parquet(location).select(*front, *[c for c in schema.names if c not in front])
 
 
-def _replace_with_union(new: DataFrame, location: str) -> DataFrame:
-    from termjury.session import work_folder
-
-    spark = new.sparkSession
-    old = spark.read.parquet(location)
-    order = [c for c in RESULT_COLUMNS if c in old.columns] + [
-        c for c in old.columns if c not in RESULT_COLUMNS
-    ]
-    union = union_results(old.select(*order), new)
-    folder = work_folder(spark, "union")
-    union.write.partitionBy(*_partitioned(union)).parquet(folder)
-    fs, table = _fs_path(spark, location)
-    jvm = spark.sparkContext._jvm
-    backup = jvm.org.apache.hadoop.fs.Path(work_folder(spark, "replaced-results"))
-    fs.mkdirs(backup.getParent())
-    if not fs.rename(table, backup):
-        raise OSError(f"could not move {location} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(folder), table):
-        fs.rename(backup, table)
-        raise OSError(f"could not replace {location}")
-    return spark.read.schema(union.schema).parquet(location).select(*union.columns)
+def _table_location(spark: SparkSession, name: str) -> str | None:
+    """Folder of a Parquet catalog table that is stored by set, else None."""
+    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE FORMATTED {name}").collect()}
+    by_set = [c.name for c in spark.catalog.listColumns(name) if c.isPartition] == [PARTITION_COLUMN]
+    return details["Location"] if by_set and details.get("Provider", "").lower() == "parquet" else None
 
 
 def _commit_catalog(new: DataFrame, name: str, fmt: str) -> DataFrame:
+    """Append to a catalog table; new columns are added to it, stored rows stay as they are.
+
+    Sets of a Parquet table that is stored by set are published one by one like
+    those of a folder, then registered.  Other tables take all rows in one
+    insert.
+    """
     spark = new.sparkSession
     if not spark.catalog.tableExists(name):
-        new.write.format(fmt).partitionBy(*_partitioned(new)).saveAsTable(name)
-        return align_results(spark.table(name), extra=True)
+        new.limit(0).write.format(fmt).partitionBy(*_partitioned(new)).saveAsTable(name)
     stored = spark.table(name)
-    if sorted(stored.columns) == sorted(new.columns):
-        new.select(*stored.columns).write.insertInto(name)
-        return align_results(spark.table(name), extra=True)
-    from termjury.session import work_folder
-
-    union = stage(union_results(stored, new), work_folder(spark, "union"))
-    (
-        union.write.format(fmt)
-        .mode("overwrite")
-        .option("overwriteSchema", "true")
-        .partitionBy(*_partitioned(union))
-        .saveAsTable(name)
-    )
+    _check_types(new.schema, stored.schema)
+    added = [f for f in new.schema if f.name not in stored.columns]
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in added)})")
+    location = _table_location(spark, name)
+    if location:
+        append_results(new, location)
+        spark.catalog.recoverPartitions(name)
+        spark.catalog.refreshTable(name)
+    else:
+        order = spark.table(name).columns
+        columns = [F.col(c) if c in new.columns else F.lit(None).alias(c) for c in order]
+        new.select(*columns).write.insertInto(name)
     return align_results(spark.table(name), extra=True)

@@ -20,16 +20,20 @@ from termjury.schema import (
     REQUIRED_CONCEPT_COLUMNS,
     WORKLIST_SCHEMA,
 )
+from termjury.sources.results import location_exists
 
 CANDIDATES = "concept_candidates"
 WORKLIST = "condition_worklist"
 MODELS = "grader_models"
 CALL_LOG = "model_replies"
 RESULTS = "review_results"
+OWN_RESULTS = "review_results_by_set"
+# The file source skips files older than this beside the newest one; no delivery is that late.
+MAX_FILE_AGE = "36500d"
 
 
 def require_columns(
-    columns: Iterable[str], required: Sequence[str], what: str = "data_frame"
+    columns: Iterable[str], required: Sequence[str], what: str = "these candidates"
 ) -> None:
     """Raise ValueError naming every required column that is missing.
 
@@ -38,7 +42,7 @@ def require_columns(
     present = set(columns)
     missing = [c for c in required if c not in present]
     if missing:
-        raise ValueError(f"{what} is missing required columns: {', '.join(missing)}")
+        raise ValueError(f"cannot review {what}, it lacks: {', '.join(missing)}")
 
 
 def table_path(root: str, name: str) -> str:
@@ -81,7 +85,9 @@ class TableFolder:
         return read_declared(self.spark, self.path(CALL_LOG), CALL_LOG_SCHEMA)
 
     def results_location(self) -> str:
-        return self.path(RESULTS)
+        """The folder that reviews store into if there is one, else the results as delivered."""
+        own = self.path(OWN_RESULTS)
+        return own if location_exists(self.spark, own) else self.path(RESULTS)
 
     def stream(self, name: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
         """Read a table as a stream of newly arriving files.
@@ -93,7 +99,7 @@ class TableFolder:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        reader = self.spark.readStream.schema(schema)
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         if fs.getFileStatus(hpath).isDirectory():

@@ -9,7 +9,7 @@ from termjury.operators.concepts import prepare_sets
 from termjury.operators.evaluate import evaluate_with_retry, invoke_models
 from termjury.operators.models import select_models
 from termjury.operators.tasks import build_review_tasks, fan_out_models
-from termjury.plans.review import review_conditions
+from termjury.plans.review import built_in_reviewer, review_conditions
 from termjury.sources.results import load_results
 from termjury.sources.tables import TableFolder
 from tests.clients import VariedClient
@@ -55,8 +55,17 @@ def test_interrupted_run_ends_like_an_uninterrupted_one(spark, tables, scratch):
     concepts, worklist = tables.concepts(), tables.worklist()
     whole, parts = os.path.join(scratch, "whole"), os.path.join(scratch, "parts")
     review_conditions(concepts, worklist, ["a", "b"], varied_factory(), whole)
-    for _ in range(2):
-        review_conditions(concepts, worklist, ["a", "b"], varied_factory(), parts, sets_per_commit=2, max_batches=1)
+    built_in, commits = built_in_reviewer(["a", "b"], varied_factory()), []
+
+    def stops_at_third_commit(conditions, candidates):
+        commits.append(1)
+        if len(commits) == 3:
+            raise InterruptedError("stopped")
+        return built_in(conditions, candidates)
+
+    with pytest.raises(InterruptedError):
+        review_conditions(concepts, worklist, None, None, parts, sets_per_commit=2, reviewer=stops_at_third_commit)
+    assert 0 < load_results(spark, parts).count() < load_results(spark, whole).count()
     calls = spark.sparkContext.accumulator(0)
     final = review_conditions(concepts, worklist, ["a", "b"], varied_factory(calls), parts, sets_per_commit=2)
     assert diff_rows(rows(final), rows(load_results(spark, whole))) == []

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from termjury.schema import RESULT_COLUMNS, RESULT_SCHEMA
@@ -18,6 +19,11 @@ def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def files_in(folder):
+    found = [os.path.join(top, name) for top, _, names in os.walk(folder) for name in names if name.startswith("part-")]
+    return {os.path.basename(path): os.stat(path).st_mtime_ns for path in found}
+
+
 def test_missing_table_is_empty_with_schema(spark, scratch):
     df = store.load_results(spark, os.path.join(scratch, "nothing-here"))
     assert df.schema == RESULT_SCHEMA and df.count() == 0
@@ -39,13 +45,15 @@ def test_commit_appends_whole_sets_and_reads_back(spark, scratch):
     assert len(before) == 2 and after - before == {f"concept_set_id={ids[-1]}"}
 
 
-def test_commit_with_new_columns_replaces_with_union(spark, scratch):
+def test_commit_with_new_columns_reads_as_union(spark, scratch):
     target = os.path.join(scratch, "results")
     all_rows = stored(spark)
     even = F.col("concept_id") % 2 == 0
     store.commit_results(all_rows.where(even), target)
+    before = files_in(target)
     extra = all_rows.where(~even).drop("parse_error").withColumn("note", F.lit("n"))
     out = store.commit_results(extra, target)
+    assert before.items() <= files_in(target).items()  # stored files stay as they are
     assert out.columns == [c for c in RESULT_COLUMNS] + ["note"]
     assert out.schema["concept_set_id"].dataType.typeName() == "long"
     assert out.count() == all_rows.count()
@@ -83,3 +91,48 @@ def test_catalog_table_round_trip(spark):
     one = store.overwrite_results(all_rows.where(F.col("concept_set_id") == 1), name)
     assert one.count() == all_rows.where(F.col("concept_set_id") == 1).count()
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_commit_keeps_rows_without_a_set_and_any_column_order(spark, scratch):
+    target = os.path.join(scratch, "results")
+    all_rows = stored(spark)
+    store.commit_results(all_rows, target)
+    before = files_in(target)
+    nameless = all_rows.limit(6).withColumn("concept_set_id", F.lit(None).cast("bigint"))
+    out = store.commit_results(nameless.select(*reversed(nameless.columns)), target)
+    assert before.items() <= files_in(target).items()
+    assert diff_rows(rows(out), rows(all_rows.union(nameless))) == []
+
+
+def test_stop_during_a_commit_loses_no_stored_row(spark, scratch, monkeypatch):
+    target = os.path.join(scratch, "results")
+    all_rows = stored(spark)
+    store.commit_results(all_rows, target)
+
+    def stop(*_):
+        raise InterruptedError("stopped")
+
+    monkeypatch.setattr(store, "_publish_sets", stop)
+    with pytest.raises(InterruptedError):
+        store.commit_results(all_rows.withColumn("concept_set_id", F.lit(5).cast("bigint")).withColumn("note", F.lit(1)), target)
+    assert diff_rows(rows(store.load_results(spark, target)), rows(all_rows)) == []
+
+
+def test_catalog_table_gains_columns_and_keeps_its_rows(spark):
+    all_rows = stored(spark)
+    for by_set in (True, False):
+        name = f"termjury_results_older_{by_set}".lower()
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        older = all_rows.drop("looked_up_ancestor").write
+        (older.partitionBy("concept_set_id") if by_set else older).saveAsTable(name)
+        out = store.commit_results(all_rows.withColumn("concept_set_id", F.lit(5).cast("bigint")), name)
+        assert out.where("concept_set_id = 5 and looked_up_ancestor is not null").count() == all_rows.count()
+        assert out.where("concept_set_id != 5 and looked_up_ancestor is null").count() == all_rows.count()
+        spark.sql(f"DROP TABLE {name}")
+
+
+def test_clashing_types_are_refused(spark, scratch):
+    target = os.path.join(scratch, "results")
+    store.commit_results(stored(spark), target)
+    with pytest.raises(ValueError, match="relevance_score"):
+        store.commit_results(stored(spark).withColumn("relevance_score", F.lit(1)), target)

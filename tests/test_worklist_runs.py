@@ -1,11 +1,16 @@
 """Whole-worklist runs: the ready-made job, and the stream across a restart."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from termjury import jobs
 from termjury.operators.concepts import prepare_sets
+from termjury.operators.evaluate import evaluate_with_retry
+from termjury.operators.tasks import fan_out_models
 from termjury.plans.review import review_conditions
 from termjury.sources.results import load_results
 from termjury.sources.tables import TableFolder
@@ -53,3 +58,77 @@ def test_worklist_stream_restart_equals_batch_run(spark, scratch):
     want = review_conditions(whole.concepts(), whole.worklist(), names, factory, batch_target)
     assert diff_rows(rows(got), rows(want)) == []
     assert diff_rows(rows(load_results(spark, stream_target)), rows(want)) == []
+
+
+def copied(source, scratch):
+    """A writable copy of a folder of tables."""
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    for name in ("concept_candidates", "condition_worklist", "grader_models", "review_results"):
+        shutil.copyfile(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_review_worklist_into_the_folders_own_results(spark, scratch):
+    folder = copied(data_dir("sf0.001"), scratch)
+    delivered = jobs.load_results(spark, folder).count()
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting(model):
+        class Client(VariedClient):
+            def invoke(self, prompt):
+                calls.add(1)
+                return super().invoke(prompt)
+
+        return Client()
+
+    with pytest.raises(ValueError, match="orc"):
+        jobs.review_worklist(spark, folder, counting, target=os.path.join(scratch, "orc"), fmt="orc")
+    with pytest.raises(ValueError, match="single file"):
+        jobs.review_worklist(spark, folder, counting, target=f"{folder}/review_results.parquet")
+    assert calls.value == 0
+    out = jobs.review_worklist(spark, folder, factory)
+    assert out.count() > delivered and jobs.load_results(spark, folder).count() == out.count()
+    jobs.review_worklist(spark, folder, counting)
+    assert calls.value == 0
+
+
+def test_callers_reviewer_is_used_for_every_commit(spark, scratch):
+    tables = TableFolder(spark, data_dir("odd"))
+    given = []
+
+    def first_terms(conditions, concepts):
+        """Grades each set's smallest concept id with a fixed verdict, made up for this test."""
+        given.append(conditions.count())
+        terms = concepts.groupBy("concept_set_id").agg(F.min("concept_id").alias("concept_id"))
+        verdict = {"relevance_score": "4", "reasoning": "r", "llm_model": "mine"}
+        texts = ["concept_name", "llm_model", "relevance_score", "reasoning", "commentary", "looked_up_ancestor",
+                 "raw_llm_output", "raw_llm_input", "processing_error", "parse_error"]
+        return terms.join(conditions, "concept_set_id").select(
+            "concept_set_id", "concept_id", *[F.lit(verdict.get(c, "")).alias(c) for c in texts], F.lit(True).alias("parse_success")
+        )
+
+    out = review_conditions(tables.concepts(), tables.worklist(), None, None, os.path.join(scratch, "r"), sets_per_commit=3, reviewer=first_terms)
+    lowest = tables.concepts().groupBy("concept_set_id").agg(F.min("concept_id"))
+    listed = {r[0] for r in tables.worklist().select("concept_set_id").collect()}
+    assert len(given) > 1
+    assert sorted((r.concept_set_id, r.concept_id, r.llm_model, r.relevance_score) for r in out.collect()) == sorted(
+        (s, c, "mine", "4") for s, c in lowest.collect() if s in listed
+    )
+
+
+def test_model_lists_of_any_length(spark, scratch):
+    tables = TableFolder(spark, data_dir("odd"))
+    terms = prepare_sets(tables.concepts(), tables.worklist()).limit(2)
+    assert fan_out_models(terms, [f"m{n}" for n in range(1001)]).count() == 2002
+    folder = copied(data_dir("odd"), scratch)
+    models = pq.read_table(f"{folder}/grader_models.parquet")
+    none = models.set_column(models.schema.get_field_index("is_default"), "is_default", [[False] * models.num_rows])
+    pq.write_table(none, f"{folder}/grader_models.parquet")
+    assert jobs.model_coverage(spark, folder).count() > 0
+    assert jobs.review_progress(spark, folder).where("tasks > 0").count() == 0
+
+
+def test_partitions_follow_the_number_of_tasks(spark):
+    few, many = (evaluate_with_retry(spark.range(n).selectExpr("'m' as llm_model", "string(id) as prompt"), factory) for n in (10, 100_000))
+    assert many.rdd.getNumPartitions() >= 20 > few.rdd.getNumPartitions()
