@@ -108,7 +108,7 @@ def train(sample: LabelledTexts, epochs: int = 8, seed: int = 5) -> ToxicityMode
             top = by_document[np.r_[document[by_document][1:] != document[by_document][:-1], True]]
             other = rng.choice(np.flatnonzero(sample.labels[document] == 0), len(top))
             active = rng.permutation(np.r_[top, other])
-        for batch in np.array_split(active, max(1, len(active) // 256)):
+        for batch in np.array_split(active, max(40, len(active) // 256)):
             lengths = counts[batch]
             inside = np.repeat(first[batch] - np.r_[0, np.cumsum(lengths)[:-1]], lengths) + np.arange(lengths.sum())
             ngrams = flat[inside]
