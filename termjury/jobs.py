@@ -225,6 +225,12 @@ def call_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_log.call_latency(_tables(spark, data_dir).call_log())
 
 
+def model_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reviews have used per model: calls, tokens and characters."""
+    t = _tables(spark, data_dir)
+    return call_log.model_cost_report(t.call_log(), t.call_usage(), results(spark, data_dir))
+
+
 def replay_attempt_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_log.replay_attempt_log(_tables(spark, data_dir).call_log())
 

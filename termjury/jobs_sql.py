@@ -267,6 +267,24 @@ FROM r GROUP BY llm_model
 """
 
 # Job name -> the SQL stating its rows.
+MODEL_COST_REPORT_SQL = """
+WITH log AS (SELECT DISTINCT reply_id, llm_model, raw_llm_output FROM model_replies),
+meter AS (SELECT DISTINCT reply_id, prompt_tokens, completion_tokens FROM call_usage),
+joined AS (SELECT l.reply_id AS logged, m.reply_id AS metered, llm_model, raw_llm_output, prompt_tokens, completion_tokens
+           FROM log l FULL JOIN meter m ON l.reply_id = m.reply_id),
+a AS (SELECT llm_model, count(logged) AS calls, count(metered) AS metered_calls, sum(prompt_tokens) AS prompt_tokens,
+             sum(completion_tokens) AS completion_tokens, sum(length(raw_llm_output)) AS reply_chars
+      FROM joined GROUP BY llm_model),
+b AS (SELECT llm_model, count(*) AS stored_rows, sum(length(raw_llm_input)) AS stored_prompt_chars,
+             sum(length(raw_llm_output)) AS stored_reply_chars FROM review_results GROUP BY llm_model)
+SELECT coalesce(a.llm_model, b.llm_model) AS llm_model, coalesce(calls, 0)::BIGINT AS calls,
+       coalesce(metered_calls, 0)::BIGINT AS metered_calls, coalesce(prompt_tokens, 0)::BIGINT AS prompt_tokens,
+       coalesce(completion_tokens, 0)::BIGINT AS completion_tokens, coalesce(reply_chars, 0)::BIGINT AS reply_chars,
+       coalesce(stored_rows, 0)::BIGINT AS stored_rows, coalesce(stored_prompt_chars, 0)::BIGINT AS stored_prompt_chars,
+       coalesce(stored_reply_chars, 0)::BIGINT AS stored_reply_chars
+FROM a FULL JOIN b ON a.llm_model = b.llm_model
+"""
+
 JOB_SQL = {
     "load_concepts": LOAD_CONCEPTS_SQL,
     "validate_concepts": VALIDATE_CONCEPTS_SQL,
@@ -299,4 +317,5 @@ JOB_SQL = {
     "review_progress": REVIEW_PROGRESS_SQL,
     "call_error_summary": CALL_ERROR_SUMMARY_SQL,
     "call_latency": CALL_LATENCY_SQL,
+    "model_cost_report": MODEL_COST_REPORT_SQL,
 }

@@ -72,6 +72,15 @@ CALL_LOG_SCHEMA = T.StructType(
     ]
 )
 
+CALL_USAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("reply_id", T.LongType()),
+        T.StructField("prompt_tokens", T.LongType()),
+        T.StructField("completion_tokens", T.LongType()),
+        T.StructField("metered_at", T.TimestampType()),
+    ]
+)
+
 # The four verdict cells read from a model's one-row Markdown table.
 VERDICT_FIELDS = ("relevance_score", "reasoning", "commentary", "looked_up_ancestor")
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from termjury.schema import (
     CALL_LOG_SCHEMA,
+    CALL_USAGE_SCHEMA,
     CONCEPT_SCHEMA,
     MODELS_SCHEMA,
     REQUIRED_CONCEPT_COLUMNS,
@@ -26,6 +27,7 @@ CANDIDATES = "concept_candidates"
 WORKLIST = "condition_worklist"
 MODELS = "grader_models"
 CALL_LOG = "model_replies"
+CALL_USAGE = "call_usage"
 RESULTS = "review_results"
 OWN_RESULTS = "review_results_by_set"
 # The file source skips files older than this beside the newest one; no delivery is that late.
@@ -84,6 +86,9 @@ class TableFolder:
     def call_log(self) -> DataFrame:
         return read_declared(self.spark, self.path(CALL_LOG), CALL_LOG_SCHEMA)
 
+    def call_usage(self) -> DataFrame:
+        return read_declared(self.spark, self.path(CALL_USAGE), CALL_USAGE_SCHEMA)
+
     def results_location(self) -> str:
         """The folder that reviews store into if there is one, else the results as delivered."""
         own = self.path(OWN_RESULTS)

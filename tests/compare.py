@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("concept_candidates", "condition_worklist", "grader_models", "model_replies", "review_results")
+TABLES = ("concept_candidates", "condition_worklist", "grader_models", "model_replies", "review_results", "call_usage")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
