@@ -20,6 +20,7 @@ from termjury.llm.stored import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 RANK_BUCKETS = 4096
+SOURCE_PARTS = 256  # a source's rows are joined in this many parts, as one source may hold most rows
 
 
 def word_count(text: Column) -> Column:
@@ -95,9 +96,7 @@ def mix(
         .withColumn("words_left", F.col("target") - F.col("whole") * F.col("source_size")),
         "targets",
     )
-    picked = marked.join(
-        taken_ranks(with_rank(sized, plan), plan).withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))
-    )
+    picked = with_source(marked, taken_ranks(with_rank(sized, plan), plan))
     extra = (rank() <= F.col("last_rank")) | (rank() == F.col("filling_rank"))
     return picked.select(
         "doc",
@@ -115,9 +114,17 @@ def rank() -> Column:
     )
 
 
+def with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Join rows to their source's row of ``sources``, in parts that a hash of ``draw`` picks."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1)))
+    copied = sources.withColumnRenamed("source", "of").withColumn("part", parts)
+    part = F.pmod(F.xxhash64("draw"), F.lit(SOURCE_PARTS)).cast("int")
+    return rows.join(copied, F.col("source").eqNullSafe(F.col("of")) & (part == F.col("part"))).drop("of", "part")
+
+
 def with_rank(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    due = plan.select(F.col("source").alias("of"), "chance", "words_left")
-    return sized.join(due, F.col("source").eqNullSafe(F.col("of"))).select("source", "size", "words_left", rank().alias("rank")).where("rank is not null")
+    due = with_source(sized, plan.select("source", "chance", "words_left"))
+    return due.select("source", "size", "draw", "words_left", rank().alias("rank")).where("rank is not null")
 
 
 def taken_ranks(ranked: DataFrame, plan: DataFrame) -> DataFrame:
@@ -135,26 +142,26 @@ def taken_ranks(ranked: DataFrame, plan: DataFrame) -> DataFrame:
         .where("before <= words_left")
         .groupBy("source")
         .agg(F.max("bucket").alias("last_bucket"), F.max_by("before", "bucket").alias("before"))
-        .withColumnRenamed("source", "of")
     )
-    same = F.col("source").eqNullSafe(F.col("of"))
-    edge = ranked.join(reached, same).where("bucket = last_bucket").drop("of")
+    edge = with_source(ranked, reached).where("bucket = last_bucket")
     by_rank = Window.partitionBy("source").orderBy("rank").rangeBetween(Window.unboundedPreceding, 0)
     taken = edge.withColumn("after", F.col("before") + F.sum("size").over(by_rank)).groupBy("source").agg(
         F.coalesce(F.max(F.when(F.col("after") <= F.col("words_left"), F.col("rank"))), F.min("rank") * (1 - 1e-12)).alias("last_rank"),
         F.coalesce(F.max(F.when(F.col("after") <= F.col("words_left"), F.col("after"))), F.first("before")).alias("taken"),
-    ).withColumnRenamed("source", "of")
+    )
     gap = F.col("words_left") - F.col("taken")
     fits = F.abs(F.col("size") - gap)
     filling = (
-        ranked.join(taken, same)
+        with_source(ranked, taken)
         .where((F.col("rank") > F.col("last_rank")) & (fits < gap))
         .groupBy("source")
         .agg(F.min_by("rank", F.struct(fits, "rank")).alias("filling_rank"))
         .withColumnRenamed("source", "filled")
     )
-    found = taken.join(filling, F.col("of").eqNullSafe(F.col("filled")), "left").select("of", "last_rank", "filling_rank")
-    return plan.join(found, same, "left").drop("of")
+    found = taken.join(filling, F.col("source").eqNullSafe(F.col("filled")), "left").select(
+        F.col("source").alias("of"), "last_rank", "filling_rank"
+    )
+    return plan.join(found, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
