@@ -28,11 +28,13 @@ TOGETHER = 128  # pages that the network reads side by side
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|textarea|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*(?:>|\Z)|\Z)"  # raw text, to the end if need be
     r"|<(/?)([a-z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
+# Elements left out with all they hold, but only where an end tag follows.
+LEFT_OUT = {n: re.compile(rf"</{n}(?=[\s/>])[^>]*(?:>|\Z)", re.I) for n in ("noscript", "template", "select", "svg", "object")}
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset(
@@ -83,13 +85,18 @@ def blocks(html: str | None) -> list[Block]:
             if names[at] in ("table", "ul", "ol", "div", "article", "section", "body") and len(wanted) < 3 and names[at] not in wanted:
                 return
 
-    at = 0
-    for token in TOKEN.finditer(html):
+    at, unclosed = 0, set()
+    while token := TOKEN.search(html, at):
         add(html[at : token.start()])
         at = token.end()
         name = (token[3] or "").lower()
-        if not name:
+        if not name or (name == "svg" and token[4].endswith("/")):
             continue
+        if name in LEFT_OUT and not token[2] and name not in unclosed:
+            if end := LEFT_OUT[name].search(html, at):
+                at = end.end()
+                continue
+            unclosed.add(name)
         if name == "br":
             pieces.append(" ")
         elif name not in INLINE:

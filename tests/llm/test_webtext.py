@@ -10,6 +10,9 @@ def test_blocks():
     found = blocks(page)
     assert [b.text for b in found] == ["a b c&d", "e f", "g", "h", "i < j"]
     assert [b.linked for b in found] == [0, 0, 0, 1, 0]
+    for icon in ("<svg class='x'/>", "<svg-icon name=x></svg-icon>", "<svg><path d='M0 0'/><text>no</text></svg>", "<object>", "<select>" * 50_000):
+        assert [b.text for b in blocks(f"<h1>a</h1>{icon}<p>b</p><svg>no</svg><p>c</p>")] == ["a", "b", "c"], icon[:20]
+    assert [b.text for b in blocks("<p>a</p><SCRIPT>no <p>no</p>")] == ["a"]
     assert blocks(None) == blocks("") == blocks("<div></div>") == []
 
 
