@@ -3,8 +3,8 @@
 Every character n-gram of a word, its boundaries included, has a vector.  The
 vectors of a passage are averaged and a linear softmax gives its class; vectors
 and softmax are trained together, so a misspelt insult scores through the
-n-grams that it shares with known ones.  A document is as toxic as its most
-toxic passage, and is trained through that passage.
+n-grams that it shares with known ones.  A document is trained
+through its most toxic passage, and scored by that one and the next few.
 """
 
 from __future__ import annotations
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from termjury.llm.labelled import LabelledTexts, fit_logistic, labelled_sample, probability
 
-NGRAMS = (3, 4, 5)
-BUCKET_BITS = 17
+NGRAMS = (3, 4, 5, 6)
+BUCKET_BITS = 18
 DIMENSIONS = 8
 PASSAGE_WORDS = 8
+TOP_PASSAGES = 4
 SLICE_CHARS = 1 << 18
 SAMPLE_PER_LABEL = 1500
-DECAY = 0.997
+DECAY = 0.999
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,18 +60,17 @@ class ToxicityModel:
     ngram_scores: np.ndarray  # toxic minus clean, for each n-gram bucket
     calibration: np.ndarray
 
-    def features(self, text: str) -> tuple[float, float]:
-        """The highest mean score of a passage, and the logarithm of the number of passages."""
-        top, count = 0.0, 0
+    def features(self, text: str) -> tuple[float, float, float]:
+        """The highest mean score of a passage, the mean of the few highest, and the logarithm of the number of passages."""
+        top, count = np.zeros(0), 0
         for buckets, owners in passages(text):
             sizes = np.bincount(owners)
             means = np.bincount(owners, self.ngram_scores[buckets])[sizes > 0] / np.maximum(sizes[sizes > 0], 40)
-            if len(means):
-                top, count = max(top, float(means.max())) if count else float(means.max()), count + len(means)
-        return top, float(np.log1p(count))
+            top, count = np.sort(np.r_[top, means])[-TOP_PASSAGES:], count + len(means)
+        return float(top[-1]) if len(top) else 0.0, float(top.sum()) / TOP_PASSAGES, float(np.log1p(count))
 
     def score(self, texts: list[str | None]) -> np.ndarray:
-        rows = np.array([self.features(t or "") for t in texts], np.float64).reshape(-1, 2)
+        rows = np.array([self.features(t or "") for t in texts], np.float64).reshape(-1, 3)
         return probability(rows, self.calibration)
 
 
@@ -80,7 +80,7 @@ def train(sample: LabelledTexts, epochs: int = 8, seed: int = 5) -> ToxicityMode
     size = 1 << BUCKET_BITS
     if len(set(sample.labels)) < 2:
         share = float(sample.labels.mean()) if len(sample.labels) else 0.0
-        return ToxicityModel(np.zeros(size, np.float32), np.array([0.0, 0.0, 8.0 if share else -8.0]))
+        return ToxicityModel(np.zeros(size, np.float32), np.array([0.0, 0.0, 0.0, 8.0 if share else -8.0]))
     buckets, starts, document = [], [0], []
     fitted = np.arange(len(sample.texts)) % 5 != 0
     for n in np.flatnonzero(fitted):
@@ -127,7 +127,7 @@ def train(sample: LabelledTexts, epochs: int = 8, seed: int = 5) -> ToxicityMode
                 v += 0.01 * (slope * slope - v)
                 weights -= 0.03 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-7)
                 weights *= DECAY
-    model = ToxicityModel((vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), np.zeros(3))
+    model = ToxicityModel((vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), np.zeros(4))
     rest = np.flatnonzero(~fitted)
     rows = np.array([model.features(sample.texts[n]) for n in rest])
     model.calibration = fit_logistic(rows, sample.labels[rest], sample.weights[rest])
