@@ -10,7 +10,8 @@ first gathered under anchors: each string of ``length`` bytes is filed under
 the lowest hash among its 12-byte substrings, which equal strings share, and
 neighbouring positions mostly share too.  An anchor's whole stretch that an
 earlier document has goes as one.  Only stretches that partly agree with
-another one are sorted suffix by suffix.
+another one are sorted suffix by suffix; where too many lie under one anchor for
+one task, their strings are spread by hash instead.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from termjury.llm.stored import stored
 LENGTH = 50
 CORE = 12  # bytes that an anchor hashes
 SIDE = (LENGTH - CORE) // 2  # of any string, this much lies left or right of its core
+CROWDED = 20_000  # partly repeated stretches of one core that a task may sort
+SALTS = 16
 POSITION_BITS = 24
 SLICE_BYTES = (1 << POSITION_BITS) - LENGTH
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -138,6 +141,36 @@ def earlier_factors(group: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def string_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every string of LENGTH bytes in the stretches, as a hash."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        sizes = batch["text"].map(len).to_numpy()
+        counts = sizes - LENGTH + 1
+        owner = np.repeat(np.arange(len(batch)), counts)
+        offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        hashes = gram_hashes(np.frombuffer(b"".join(batch["text"]), np.uint8), LENGTH)
+        rows = batch[["core", "id", "row"]].iloc[owner]
+        yield rows.assign(string=hashes[(np.cumsum(sizes) - sizes)[owner] + offset].view(np.int64), begin=batch["first"].to_numpy()[owner] + offset)
+
+
+def spread_factors(pieces: DataFrame) -> DataFrame:
+    """What earlier_factors finds, without gathering a core's stretches in one task."""
+    strings = stored(pieces.mapInPandas(string_rows, "core long, id long, row long, string long, begin long"), "strings")
+    earliest = (
+        strings.groupBy("core", "string").agg(F.min("id").alias("earliest"), F.max("id").alias("latest"))
+        .where("latest > earliest")
+        .select("core", "string", "earliest", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    )
+    return (
+        strings.withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int"))
+        .join(earliest, ["core", "string", "salt"])
+        .where("id > earliest")
+        .select("id", "row", "begin", (F.col("begin") + LENGTH).alias("end"))
+    )
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """Spans (id, row, begin, end) in bytes that repeat an earlier document; texts has id, row and text."""
 
@@ -183,13 +216,21 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     full = found.where("not partial").select(
         "id", "row", first.alias("begin"), (first + F.col("place") % 64 + LENGTH).alias("end")
     )
-    partial = (
-        found.where("partial").groupBy("id", "row").agg(F.collect_list(F.struct(under_core.alias("core"), "place")).alias("at"))
-        .select("id", "row", F.col("at.core").alias("cores"), F.col("at.place").alias("places"))
-    )
+    partial = found.where("partial").select("id", "row", "place", under_core.alias("core"))
+    crowded = stored(partial.groupBy("core").count().where(F.col("count") > CROWDED).select("core"), "cores")
+
+    def pieces(anchored: DataFrame) -> DataFrame:
+        at = (
+            anchored.groupBy("id", "row").agg(F.collect_list(F.struct("core", "place")).alias("at"))
+            .select("id", "row", F.col("at.core").alias("cores"), F.col("at.place").alias("places"))
+        )
+        return texts.join(at, ["id", "row"]).mapInPandas(stretches, "core long, id long, row long, first long, text binary")
+
+    if not crowded.isEmpty():
+        full = full.union(spread_factors(pieces(partial.join(crowded, "core", "left_semi"))))
+        partial = partial.join(crowded, "core", "left_anti")
     return full.union(
-        texts.join(partial, ["id", "row"])
-        .mapInPandas(stretches, "core long, id long, row long, first long, text binary")
+        pieces(partial)
         .repartition("core")
         .sortWithinPartitions("core")
         .mapInPandas(

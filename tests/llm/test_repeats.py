@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from termjury.llm import repeats
 from termjury.llm.repeats import LENGTH, remove_repeats
 
 
@@ -26,7 +29,9 @@ def plain_removal(rows):
     return sorted(result)
 
 
-def test_removal_matches_plain_version(spark):
+@pytest.mark.parametrize("crowded", [repeats.CROWDED, 5, 0])
+def test_removal_matches_plain_version(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     draw = random.Random(4)
     words = ["the", "and", "thé", "of", "tion", "er", "\U0001f600", "an"]
     make = lambda n: " ".join(draw.choice(words) for _ in range(n))
