@@ -1,9 +1,7 @@
-"""Removing passages that an earlier document already has, in suffix order.
+"""Removing passages that an earlier document already has.
 
-Every position of a text starts a suffix.  In the sorted order of all suffixes,
-the longest previous factor of a position is what it shares with the nearest
-suffix, before or after it, that lies in an earlier document; where that is at
-least ``length`` bytes, the bytes repeat and the later copy goes.
+A string of ``length`` bytes repeats if an equal one starts in an earlier
+document; every byte that such a string covers goes from the later copy.
 
 Sorting all suffixes would move every text ``length`` times.  So positions are
 first gathered under anchors: each string of ``length`` bytes is filed under
