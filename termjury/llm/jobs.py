@@ -1,7 +1,7 @@
 """Ready-made corpus jobs over a folder of tables: (spark, data_dir) -> DataFrame.
 
-The folder holds documents, benchmark, labels, pages and conversations, each
-as <name>.parquet.
+The folder holds documents, benchmark, labels, pages, conversations and
+embeddings, each as <name>.parquet.
 """
 
 from __future__ import annotations
@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termjury.llm.contamination import leaked_items
+from termjury.llm.infill import fill_in_middle, restored_text
 from termjury.llm.licences import licences
 from termjury.llm.mixing import mix
+from termjury.llm.neighbours import build_index, search_index
 from termjury.llm.quality import quality, train_quality
 from termjury.llm.repeats import remove_repeats
 from termjury.llm.simhash import simhash_groups
+from termjury.llm.stored import stored
 from termjury.llm.toxicity import toxicity, train_toxicity
+from termjury.llm.vectorcodes import compress_vectors
 from termjury.llm.webtext import main_text
 
 
@@ -88,3 +92,39 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences named in every document, with the share of the notice that it holds."""
     return table(spark, data_dir, "documents").select("doc_id", licences(F.col("text")).alias("licences"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every embedding, with the error summed over each label."""
+    rows = table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codes, books = compress_vectors(rows, "embedding", "vec_id")
+    codes = stored(codes, "vector-codes")
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books and books.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text, and of the text restored from it."""
+    made = table(spark, data_dir, "documents").select("doc_id", fill_in_middle(F.col("text"), F.col("doc_id")).alias("made"))
+    return made.select(
+        "doc_id",
+        F.col("made.n_units").alias("n"),
+        "made.form",
+        "made.prefix_chars",
+        "made.middle_chars",
+        F.sha2("made.output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("made.output"), F.col("made.form")), 256).alias("restored_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth id."""
+    rows = table(spark, data_dir, "embeddings")
+    found = search_index(build_index(rows, "vec_id", "embedding"), rows.where("vec_id % 20 = 0"), "vec_id", "embedding")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
