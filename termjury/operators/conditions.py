@@ -38,10 +38,22 @@ def processed_sets(results: DataFrame) -> DataFrame:
 
 
 def pending_conditions(conditions: DataFrame, results: DataFrame) -> DataFrame:
-    """Conditions whose set has no stored row at all."""
-    return conditions.join(processed_sets(results), "concept_set_id", "left_anti").select(
-        *conditions.columns
-    )
+    """Conditions whose set has no stored row at all.
+
+    Stored ids are compared as the type that the conditions have, so text ids are
+    equal only if every character is.
+    """
+    return conditions.join(_done(conditions, results), "concept_set_id", "left_anti").select(*conditions.columns)
+
+
+def stored_conditions(conditions: DataFrame, results: DataFrame) -> DataFrame:
+    """Conditions whose set has a stored row."""
+    return conditions.join(_done(conditions, results), "concept_set_id", "left_semi").select(*conditions.columns)
+
+
+def _done(conditions: DataFrame, results: DataFrame) -> DataFrame:
+    id_type = conditions.schema["concept_set_id"].dataType
+    return processed_sets(results).select(F.col("concept_set_id").cast(id_type))
 
 
 def join_conditions(conditions: DataFrame, concepts: DataFrame) -> DataFrame:

@@ -110,5 +110,7 @@ RESULT_SCHEMA = T.StructType(
         *RECORD_SCHEMA.fields,
     ]
 )
+# Ids keep the type that the reviewed tables give them: numbers or text.
+ID_COLUMNS = ("concept_set_id", "concept_id")
 RESULT_COLUMNS = tuple(RESULT_SCHEMA.fieldNames())
 RECORD_COLUMNS = tuple(RECORD_SCHEMA.fieldNames())

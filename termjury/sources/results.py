@@ -8,9 +8,13 @@ lets a commit publish whole sets:
 * new rows are first written to a hidden staging folder inside the table
   (names starting with ``_`` are invisible to readers);
 * each set's staged sub-folder is then moved into the table with one rename,
-  so a reader sees all of a set or none of it.  A run stopped part way leaves
-  no partly stored set, and under the resume rule (a set with any stored row
-  is done) nothing is lost or stored twice.
+  so a reader sees all of a set that is new, or none of it.  Rows for a set that is
+  already stored are added file by file; a commit stopped while it does so is
+  finished by the next one (``finish_commits``), so it is stored whole or not at all.
+
+Tables that are not divided by set (catalog tables, and folders of sets whose ids
+are text, which folder names cannot hold exactly) take every commit as one
+sub-folder, named with one rename.
 
 On object stores without atomic rename, pass a transactional table format
 through ``fmt`` and a catalog table name instead.
@@ -24,10 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from termjury.schema import RESULT_COLUMNS, RESULT_SCHEMA
+from termjury.schema import ID_COLUMNS, RESULT_COLUMNS, RESULT_SCHEMA
 
 PARTITION_COLUMN = "concept_set_id"
 STAGING = "_staging"
+PUBLISHING = "_publishing"
+COMMIT = "commit-"
 
 
 def is_path(location: str) -> bool:
@@ -41,6 +47,22 @@ def _fs_path(spark: SparkSession, location: str):
     return fs, path
 
 
+def _children(spark: SparkSession, location: str) -> list:
+    """Entries of a folder, hidden ones left out; none if it does not exist."""
+    fs, path = _fs_path(spark, location)
+    if not fs.exists(path) or not fs.getFileStatus(path).isDirectory():
+        return []
+    return [st for st in fs.listStatus(path) if not st.getPath().getName().startswith(("_", "."))]
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, path = _fs_path(spark, source)
+    renamed = _fs_path(spark, target)[1]
+    fs.mkdirs(renamed.getParent())
+    if not fs.rename(path, renamed):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def location_exists(spark: SparkSession, location: str) -> bool:
     if is_path(location):
         fs, path = _fs_path(spark, location)
@@ -48,6 +70,11 @@ def location_exists(spark: SparkSession, location: str) -> bool:
     return bool(spark.catalog.tableExists(location))
 
 
+def stored_by_commit(spark: SparkSession, location: str) -> bool:
+    """Whether a results folder keeps each commit in a sub-folder of its own."""
+    return any(st.getPath().getName().startswith(COMMIT) for st in _children(spark, location))
+
+
 def empty_results(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], RESULT_SCHEMA)
 
@@ -55,15 +82,17 @@ def empty_results(spark: SparkSession) -> DataFrame:
 def align_results(df: DataFrame, extra: bool = False) -> DataFrame:
     """The result columns in declared order and types; missing ones NULL.
 
-    Other columns are dropped, or kept after the result columns with ``extra``.
+    Ids keep the type they are stored with.  Other columns are dropped, or kept
+    after the result columns with ``extra``.
     """
     have = set(df.columns)
-    cols = [
-        (F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(
-            f.name
-        )
-        for f in RESULT_SCHEMA.fields
-    ]
+
+    def column(f: T.StructField):
+        if f.name not in have:
+            return F.lit(None).cast(f.dataType)
+        return F.col(f.name) if f.name in ID_COLUMNS else F.col(f.name).cast(f.dataType)
+
+    cols = [column(f).alias(f.name) for f in RESULT_SCHEMA.fields]
     if extra:
         cols += [F.col(c) for c in df.columns if c not in RESULT_COLUMNS]
     return df.select(*cols)
@@ -85,9 +114,12 @@ def load_results(spark: SparkSession, location: str, fmt: str = "parquet") -> Da
     Only a missing table counts as empty; any other failure to read is raised
     and nothing is written.
     """
+    finish_replacement(spark, location)
     if not location_exists(spark, location):
         return empty_results(spark)
     if is_path(location):
+        if fmt == "parquet" and stored_by_commit(spark, location):
+            return align_results(_read_commits(spark, location))
         if fmt == "parquet":
             return read_results_folder(spark, location)
         return align_results(spark.read.format(fmt).load(location))
@@ -108,26 +140,72 @@ def stage(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _read_commits(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(location)
+
+
+def _beside(location: str, part: str, token: str) -> str:
+    """Name of a copy that lies beside a results table while it is replaced."""
+    if not is_path(location):
+        return f"{location}_{part}_{token}"
+    parent, name = location.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_{name}-{part}-{token}"
+
+
 def overwrite_results(df: DataFrame, location: str, fmt: str = "parquet") -> DataFrame:
-    """Replace a table's rows and schema with ``df``; return the rows read back."""
+    """Replace a table's rows and schema with ``df``; return the rows read back.
+
+    The new table is complete, under another name, before the old one gives up its
+    name.  A stop before that leaves the old table; a stop between the two
+    renames is finished by the next read or write (``finish_replacement``).  The
+    replaced table stays beside the new one, as ``replaced``, until its
+    owner deletes it.
+    """
     spark = df.sparkSession
-    from termjury.session import work_folder
+    finish_replacement(spark, location)
+    token = uuid.uuid4().hex[:12]
+    following, replaced = (_beside(location, part, token) for part in ("next", "replaced"))
+    if not is_path(location):
+        df.write.format(fmt).saveAsTable(following)
+    elif fmt != "parquet":
+        df.write.format(fmt).save(following)
+    else:
+        append_results(df, following)
+        if not location_exists(spark, following):
+            df.limit(0).write.parquet(following)
+    if location_exists(spark, location):
+        _rename_table(spark, location, replaced)
+    _rename_table(spark, following, location)
+    if not is_path(location):
+        return spark.table(location).select(*df.columns)
+    by_commit = fmt == "parquet" and stored_by_commit(spark, location)
+    reader = spark.read.format(fmt).option("recursiveFileLookup", by_commit)
+    return reader.schema(df.schema).load(location).select(*df.columns)
+
+
+def _rename_table(spark: SparkSession, old: str, new: str) -> None:
+    if is_path(old):
+        _rename(spark, old, new)
+    else:
+        spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+
 
-    staged = stage(df, work_folder(spark, "overwrite"))
-    parts = _partitioned(staged)
+def finish_replacement(spark: SparkSession, location: str) -> None:
+    """Give a table its name if a stop came just after the replaced one lost it."""
+    if location_exists(spark, location):
+        return
+    mark = _beside(location, "replaced", "").rsplit("/", 1)[-1]
     if is_path(location):
-        _by_set_buckets(staged).write.mode("overwrite").format(fmt).partitionBy(*parts).save(location)
-        if fmt == "parquet":
-            return spark.read.schema(df.schema).parquet(location).select(*df.columns)
-        return spark.read.format(fmt).load(location).select(*df.columns)
-    (
-        staged.write.mode("overwrite")
-        .format(fmt)
-        .option("overwriteSchema", "true")
-        .partitionBy(*parts)
-        .saveAsTable(location)
-    )
-    return spark.table(location).select(*df.columns)
+        fs, parent = _fs_path(spark, location.rstrip("/").rsplit("/", 1)[0] or "/")
+        names = [st.getPath().getName() for st in fs.listStatus(parent)] if fs.exists(parent) else []
+    else:
+        database, _, table = mark.rpartition(".")
+        names = [f"{database}.{t.name}" if database else t.name for t in spark.catalog.listTables(database or None, f"{table}*")]
+    for name in names:
+        following = _beside(location, "next", name.removeprefix(mark))
+        if name.startswith(mark) and location_exists(spark, following):
+            _rename_table(spark, following, location)
+            return
 
 
 def union_results(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -168,32 +246,19 @@ def _check_types(new: T.StructType, stored: T.StructType | None) -> None:
 
 
 def _publish_sets(spark: SparkSession, staged: str, location: str) -> None:
-    """Move each staged set folder into the table with one rename per set."""
-    fs, table = _fs_path(spark, location)
-    jvm = spark.sparkContext._jvm
-    if not fs.exists(table):
-        fs.mkdirs(table)
-    src_root = jvm.org.apache.hadoop.fs.Path(staged)
-    for status in fs.listStatus(src_root):
-        name = status.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
+    """Move each staged set folder into the table, with one rename for each set that is new to it."""
+    for status in _children(spark, staged):
+        name, source = status.getPath().getName(), str(status.getPath())
+        target = f"{location.rstrip('/')}/{name}"
         if not status.isDirectory():
-            # Rows without a set column are stored at the top of the table.
-            moved = jvm.org.apache.hadoop.fs.Path(table, f"{uuid.uuid4().hex[:8]}-{name}")
-            if not fs.rename(status.getPath(), moved):
-                raise OSError(f"could not publish {status.getPath()}")
-            continue
-        target = jvm.org.apache.hadoop.fs.Path(table, name)
-        if not fs.exists(target):
-            if not fs.rename(status.getPath(), target):
-                raise OSError(f"could not publish {status.getPath()} to {target}")
-            continue
-        # The set already has a folder: add the staged files to it.
-        for part in fs.listStatus(status.getPath()):
-            moved = jvm.org.apache.hadoop.fs.Path(target, f"{uuid.uuid4().hex[:8]}-{part.getPath().getName()}")
-            if not fs.rename(part.getPath(), moved):
-                raise OSError(f"could not publish {part.getPath()}")
+            # Rows without a set are stored at the top of the table.
+            _rename(spark, source, f"{location.rstrip('/')}/{uuid.uuid4().hex[:8]}-{name}")
+        elif not location_exists(spark, target):
+            _rename(spark, source, target)
+        else:
+            for part in _children(spark, source):
+                file = part.getPath()
+                _rename(spark, str(file), f"{target}/{uuid.uuid4().hex[:8]}-{file.getName()}")
 
 
 def has_rows(spark: SparkSession, folder: str) -> bool:
@@ -216,47 +281,66 @@ def has_rows(spark: SparkSession, folder: str) -> bool:
 
 def _stored_schema(spark: SparkSession, location: str) -> T.StructType | None:
     """All columns of the stored files, the set column last; None when no file is stored yet."""
-    if not location_exists(spark, location):
-        return None
-    fs, path = _fs_path(spark, location)
-    entries = fs.listStatusIterator(path)
-    while entries.hasNext():
-        if not entries.next().getPath().getName().startswith(("_", ".")):
-            return spark.read.option("mergeSchema", "true").parquet(location).schema
+    if stored_by_commit(spark, location):
+        return _read_commits(spark, location).schema
+    if _children(spark, location):
+        return spark.read.option("mergeSchema", "true").parquet(location).schema
     return None
 
 
+def finish_commits(spark: SparkSession, location: str) -> None:
+    """Publish what is left of commits that were stopped while being published."""
+    fs, staging = _fs_path(spark, f"{location.rstrip('/')}/{STAGING}")
+    for commit in fs.listStatus(staging) if fs.exists(staging) else []:
+        path = str(commit.getPath())
+        if location_exists(spark, f"{path}/{PUBLISHING}"):
+            _publish_sets(spark, path, location)
+
+
+def publish_commit(new: DataFrame, folder: str) -> bool:
+    """Add rows to a folder as one sub-folder, which gets its name with one rename."""
+    spark, token = new.sparkSession, uuid.uuid4().hex
+    staging = f"{folder.rstrip('/')}/{STAGING}/{token}"
+    new.write.mode("errorifexists").parquet(staging)
+    if not has_rows(spark, staging):
+        return False
+    _rename(spark, staging, f"{folder.rstrip('/')}/{COMMIT}{token}")
+    return True
+
+
 def append_results(new: DataFrame, location: str, staged: bool = False) -> int:
-    """Append ``new`` to a results folder; return the number of sets published.
+    """Append ``new`` to a results folder; return the number of folders published.
 
     ``new`` is first computed once into the work folder unless ``staged``
     says it already reads stored files (sizing the sets reads it twice).  The
     rows are then written by set into a hidden staging folder inside the
     table, and each set's folder is published with one rename.  Stored files
     are never moved or rewritten: columns are read by name, so sets with other
-    columns lie side by side, and what a set lacks reads as NULL.
+    columns lie side by side, and what a set lacks reads as NULL.  Rows with text
+    set ids or none are not divided: their commit is one folder.
     """
     from termjury.session import remove_own_folder, work_folder
 
     spark = new.sparkSession
+    numbered = dict(new.dtypes).get(PARTITION_COLUMN, "string") != "string"
+    if stored_by_commit(spark, location) or not (numbered or _children(spark, location)):
+        return int(publish_commit(new, location))
+    finish_commits(spark, location)
     own_copy = None
     if not staged:
         own_copy = work_folder(spark, "commit")
         new = stage(new, own_copy)
     staging = f"{location.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}"
-    _by_set_buckets(new).write.mode("errorifexists").partitionBy(*_partitioned(new)).parquet(staging)
-    fs, _ = _fs_path(spark, location)
-    jvm = spark.sparkContext._jvm
-    staged_sets = [
-        st for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging))
-        if st.isDirectory() or not st.getPath().getName().startswith(("_", "."))
-    ]
-    if staged_sets:
+    spread_writes(new).write.mode("errorifexists").partitionBy(*_partitioned(new)).parquet(staging)
+    published = len(_children(spark, staging))
+    if published:
+        fs, mark = _fs_path(spark, f"{staging}/{PUBLISHING}")
+        fs.create(mark).close()
         _publish_sets(spark, staging, location)
     remove_own_folder(spark, staging)
     if own_copy is not None:
         remove_own_folder(spark, own_copy)
-    return len(staged_sets)
+    return published
 
 
 def import_results(delivered: str, own: str, spark: SparkSession) -> None:
@@ -270,7 +354,7 @@ def import_results(delivered: str, own: str, spark: SparkSession) -> None:
     jvm = spark.sparkContext._jvm
     making = f"{target.getParent()}/_{target.getName()}-{uuid.uuid4().hex}"
     rows = load_results(spark, delivered)
-    _by_set_buckets(rows).write.partitionBy(PARTITION_COLUMN).parquet(making)
+    spread_writes(rows).write.partitionBy(PARTITION_COLUMN).parquet(making)
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(making), target):
         raise OSError(f"could not name {making} {own}")
 
@@ -281,21 +365,24 @@ def import_results(delivered: str, own: str, spark: SparkSession) -> None:
 ROWS_PER_WRITE_TASK = 200_000
 
 
-def _by_set_buckets(df: DataFrame) -> DataFrame:
-    """Route each set's rows to a number of write tasks that fits its size."""
-    if PARTITION_COLUMN not in df.columns:
+def spread_writes(df: DataFrame, column: str = PARTITION_COLUMN, sizes: DataFrame | None = None) -> DataFrame:
+    """Route the rows of each value of ``column`` to a number of write tasks that fits their number.
+
+    ``sizes`` has the column and ``rows``, at least as many as ``df`` has; by default
+    the rows are counted.
+    """
+    if column not in df.columns:
         return df
     from termjury.operators.joins import join_lookup
 
-    sizes = df.groupBy(PARTITION_COLUMN).agg(
-        F.greatest(F.ceil(F.count("*") / F.lit(ROWS_PER_WRITE_TASK)), F.lit(1)).alias("__buckets")
-    )
-    rest = [F.col(c) for c in df.columns if c != PARTITION_COLUMN]
-    # A left join keeps rows without a set id, which match no size.
-    salted = join_lookup(df, sizes, PARTITION_COLUMN, "left").withColumn(
+    sizes = df.groupBy(column).agg(F.count("*").alias("rows")) if sizes is None else sizes
+    buckets = sizes.select(column, F.greatest(F.ceil(F.col("rows") / ROWS_PER_WRITE_TASK), F.lit(1)).alias("__buckets"))
+    rest = [F.col(c) for c in df.columns if c != column]
+    # A left join keeps rows without a value, which match no size.
+    salted = join_lookup(df, buckets, column, "left").withColumn(
         "__bucket", F.pmod(F.xxhash64(*rest), F.coalesce("__buckets", F.lit(64)))
     )
-    return salted.repartition(F.col(PARTITION_COLUMN), F.col("__bucket")).select(*df.columns)
+    return salted.repartition(F.col(column), F.col("__bucket")).select(*df.columns)
 
 
 def commit_results(new: DataFrame, location: str, fmt: str = "parquet") -> DataFrame:
@@ -310,6 +397,8 @@ def commit_results(new: DataFrame, location: str, fmt: str = "parquet") -> DataF
     check_target(spark, location, fmt)
     _check_types(new.schema, _stored_schema(spark, location))
     append_results(new, location)
+    if stored_by_commit(spark, location):
+        return align_results(_read_commits(spark, location), extra=True)
     stored = _stored_schema(spark, location)
     if stored is None:
         return spark.createDataFrame([], new.schema)
@@ -319,35 +408,35 @@ def commit_results(new: DataFrame, location: str, fmt: str = "parquet") -> DataF
     return spark.read.schema(schema).parquet(location).select(*front, *[c for c in schema.names if c not in front])
 
 
-def _table_location(spark: SparkSession, name: str) -> str | None:
-    """Folder of a Parquet catalog table that is stored by set, else None."""
-    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE FORMATTED {name}").collect()}
-    by_set = [c.name for c in spark.catalog.listColumns(name) if c.isPartition] == [PARTITION_COLUMN]
-    return details["Location"] if by_set and details.get("Provider", "").lower() == "parquet" else None
-
-
 def _commit_catalog(new: DataFrame, name: str, fmt: str) -> DataFrame:
     """Append to a catalog table; new columns are added to it, stored rows stay as they are.
 
     Sets of a Parquet table that is stored by set are published one by one like
-    those of a folder, then registered.  Other tables take all rows in one
-    insert.
+    those of a folder, then registered.  Any other Parquet table takes the rows as one
+    folder inside its own, named with one rename, so a stop leaves all of
+    them or none; the table is told to read such folders.  Tables of other formats
+    take all rows in one insert.
     """
     spark = new.sparkSession
     if not spark.catalog.tableExists(name):
-        new.limit(0).write.format(fmt).partitionBy(*_partitioned(new)).saveAsTable(name)
+        new.limit(0).write.format(fmt).saveAsTable(name)
     stored = spark.table(name)
     _check_types(new.schema, stored.schema)
     added = [f for f in new.schema if f.name not in stored.columns]
     if added:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in added)})")
-    location = _table_location(spark, name)
-    if location:
-        append_results(new, location)
+    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE FORMATTED {name}").collect()}
+    divided = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    if details.get("Provider", "").lower() != "parquet" or divided not in ([], [PARTITION_COLUMN]):
+        order = spark.table(name).columns
+        new.select(*[F.col(c) if c in new.columns else F.lit(None).alias(c) for c in order]).write.insertInto(name)
+        return align_results(spark.table(name), extra=True)
+    if divided:
+        append_results(new, details["Location"])
         spark.catalog.recoverPartitions(name)
-        spark.catalog.refreshTable(name)
     else:
-        order = spark.table(name).columns
-        columns = [F.col(c) if c in new.columns else F.lit(None).alias(c) for c in order]
-        new.select(*columns).write.insertInto(name)
+        if "recursiveFileLookup=true" not in details.get("Storage Properties", ""):
+            spark.sql(f"ALTER TABLE {name} SET SERDEPROPERTIES ('recursiveFileLookup' = 'true')")
+        publish_commit(new, details["Location"])
+    spark.catalog.refreshTable(name)
     return align_results(spark.table(name), extra=True)

@@ -136,3 +136,89 @@ def test_clashing_types_are_refused(spark, scratch):
     store.commit_results(stored(spark), target)
     with pytest.raises(ValueError, match="relevance_score"):
         store.commit_results(stored(spark).withColumn("relevance_score", F.lit(1)), target)
+
+
+def test_overwrite_is_exact_in_both_overwrite_modes(spark, scratch):
+    all_rows = stored(spark).withColumn("concept_set_id", (F.col("concept_id") % 2).cast("bigint"))
+    one = all_rows.where("concept_set_id = 1")
+    for mode in ("static", "dynamic"):
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        for target in (os.path.join(scratch, mode), f"termjury_overwritten_{mode}"):
+            store.commit_results(all_rows, target)
+            out = store.overwrite_results(one, target)
+            assert out.columns == list(RESULT_COLUMNS) and diff_rows(rows(out), rows(one)) == []
+            assert diff_rows(rows(store.load_results(spark, target)), rows(one)) == []
+            assert store.commit_results(all_rows, target).count() == one.count() + all_rows.count()
+            assert store.overwrite_results(one.limit(0), target).count() == 0
+    spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+@pytest.mark.parametrize("step", [1, 2])
+def test_stop_while_replacing_leaves_one_whole_table(spark, scratch, monkeypatch, step):
+    """A stop before the first rename leaves the old table, one between the two the new table."""
+    all_rows = stored(spark)
+    new = all_rows.limit(4).select("concept_set_id", "concept_id", "llm_model", "relevance_score")
+    for target in (os.path.join(scratch, "r"), f"termjury_replaced_{step}"):
+        store.commit_results(all_rows, target)
+        rename, calls = store._rename_table, []
+
+        def stops(*names):
+            calls.append(names)
+            if len(calls) == step:
+                raise InterruptedError("stopped")
+            rename(*names)
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(store, "_rename_table", stops)
+            store.overwrite_results(new, target)
+        left = store.load_results(spark, target)
+        assert left.count() == (all_rows.count() if step == 1 else 4)
+        assert store.overwrite_results(new, target).count() == 4
+
+
+def test_rows_for_stored_sets_are_added_whole_after_a_stop(spark, scratch, monkeypatch):
+    target = os.path.join(scratch, "results")
+    all_rows = stored(spark).withColumn("concept_set_id", (F.col("concept_id") % 3).cast("bigint"))
+    store.commit_results(all_rows, target)
+    monkeypatch.setattr(store, "ROWS_PER_WRITE_TASK", 20)  # several files for each set
+    rename, moved = store._rename, []
+
+    def stops(*names):
+        moved.append(names)
+        if len(moved) == 3:
+            raise InterruptedError("stopped")
+        rename(*names)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store, "_rename", stops)
+        store.commit_results(all_rows, target)
+    partly = store.load_results(spark, target).count()
+    assert all_rows.count() < partly < 2 * all_rows.count()
+    store.finish_commits(spark, target)
+    assert diff_rows(rows(store.load_results(spark, target)), rows(all_rows.union(all_rows))) == []
+
+
+def test_commit_to_an_undivided_table_is_all_or_nothing(spark, monkeypatch):
+    name, all_rows = "termjury_undivided", stored(spark)
+    all_rows.drop("looked_up_ancestor").write.saveAsTable(name)
+
+    def stop(*_):
+        raise InterruptedError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store, "_rename", stop)
+        store.commit_results(all_rows, name)
+    spark.catalog.refreshTable(name)
+    assert diff_rows(rows(spark.table(name).drop("looked_up_ancestor")), rows(all_rows.drop("looked_up_ancestor"))) == []
+    store.commit_results(all_rows, name)
+    assert spark.table(name).count() == 2 * all_rows.count()
+    assert spark.table(name).where("looked_up_ancestor is null").count() == all_rows.count()
+
+
+def test_text_ids_come_back_as_they_were(spark, scratch):
+    ids = ["007", "7", " a", "a", "A", "", "x/y=z", "__HIVE_DEFAULT_PARTITION__", "é" * 300]
+    table = spark.createDataFrame([(i, f"c{i}", "m") for i in ids], "concept_set_id string, concept_id string, llm_model string")
+    target = os.path.join(scratch, "results")
+    store.commit_results(table.where("concept_set_id != 'A'"), target)
+    store.commit_results(table.where("concept_set_id = 'A'"), target)
+    assert sorted(r.concept_set_id for r in store.load_results(spark, target).collect()) == sorted(ids)
