@@ -12,22 +12,30 @@ once; the calls in flight across the cluster are running tasks times that.
 Adaptive execution sizes partitions by bytes rather than by call cost, so the
 tasks are spread over an explicit number of partitions.  Spark re-runs a
 failed task, which makes calls at-least-once: keep speculation off, and write
-the records once (the review plans do) instead of acting on them twice.
+the records once (the review plans do) instead of acting on them twice.  With a
+``call_log`` a repeated task makes no answered call again.
+
+A ``call_limit`` bounds the calls in progress at each model over the whole
+cluster: a model's tasks go to a fixed number of Spark tasks, whose threads add up to the
+limit.  No place can be lost, since a Spark task that dies takes its threads along.
 """
 
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from termjury.functions.verdicts import error_message, parse_reply
+from termjury.operators.journal import TaskJournal, journal_uri, with_logged_answers
 
 MAX_ATTEMPTS = 5
 DEFAULT_CALLS_IN_FLIGHT = 4
@@ -120,14 +128,23 @@ def _run_partition(
     work: Callable[[Callable[[str, int], Any], str], tuple],
     out_names: Sequence[str],
     calls_in_flight: int,
+    journal_run: str | None = None,
 ) -> Iterator[pd.DataFrame]:
     callers: dict[str, Callable[[str, int], Any]] = {}
+    context = TaskContext.get()
+    journal = TaskJournal(journal_run, context.partitionId() if context else 0) if journal_run else None
     with ThreadPoolExecutor(max_workers=max(1, calls_in_flight)) as pool:
         for pdf in batches:
             for name in pdf["llm_model"].unique():
                 if name not in callers:
                     callers[name] = _attempt_caller(factory(name))
             jobs = [callers[m] for m in pdf["llm_model"]]
+            if journal:
+                logged = pdf[[*dict.fromkeys([*keep, "llm_model"])]].assign(raw_llm_input=pdf["__prompt"])
+                # Numbers beside NULLs arrive as fractions; ids are whole.
+                logged = logged.astype({c: "Int64" for c in logged.select_dtypes("float")}).astype(object)
+                columns = logged.where(logged.notna(), None).to_dict("records")
+                jobs = [journal.caller(*job) for job in zip(jobs, pdf["__task"], pdf["__logged"], columns)]
             outcomes = list(pool.map(work, jobs, pdf["__prompt"]))
             out = pdf[list(keep)].reset_index(drop=True)
             values = pd.DataFrame(outcomes, columns=list(out_names))
@@ -135,6 +152,7 @@ def _run_partition(
 
 
 TASKS_PER_PARTITION = 5000
+THREADS_PER_TASK = 16
 
 
 def _spread(tasks: DataFrame, partitions: int | None) -> DataFrame:
@@ -145,12 +163,66 @@ def _spread(tasks: DataFrame, partitions: int | None) -> DataFrame:
     number of partitions follows the number of tasks, so a lost executor repeats
     at most TASKS_PER_PARTITION tasks' calls for each partition it worked on.
     """
-    from pyspark.sql import functions as F
-
     n = partitions or max(
         tasks.sparkSession.sparkContext.defaultParallelism, -(-tasks.count() // TASKS_PER_PARTITION)
     )
-    return tasks.repartition(n, F.xxhash64(*[F.col(c) for c in tasks.columns]))
+    return tasks.repartition(n, _task_hash(tasks))
+
+
+def _task_hash(tasks: DataFrame) -> Column:
+    """Equal for equal tasks, whatever was logged of them."""
+    return F.xxhash64(*[F.col(c) for c in tasks.columns if c != "__logged"])
+
+
+def _by_model(tasks: DataFrame, limit: int) -> tuple[DataFrame, int]:
+    """One group of partitions for each model, and the threads of each partition.
+
+    Partitions times threads are at most ``limit`` for each model, and exactly
+    that where THREADS_PER_TASK allows.
+    """
+    if limit < 1:
+        raise ValueError("a call limit is at least 1")
+    if tasks.sparkSession.conf.get("spark.speculation", "false") == "true":
+        raise ValueError("a call limit needs spark.speculation off, as copies of a task would call as well")
+    threads = next(t for t in range(min(limit, THREADS_PER_TASK), 0, -1) if limit % t == 0)
+    lanes = limit // threads
+    models = [r.llm_model for r in tasks.select("llm_model").distinct().orderBy("llm_model").collect()]
+    model = F.array_position(F.array(*[F.lit(m) for m in models]), F.col("llm_model")) - 1 if models else F.lit(0)
+    lane = F.pmod(_task_hash(tasks), F.lit(lanes))
+    return tasks.repartitionById(max(1, len(models)) * lanes, (model * lanes + lane).cast("int")), threads
+
+
+def _call_stage(
+    tasks: DataFrame,
+    client_factory: ClientFactory,
+    prompt_col: str,
+    keep: Sequence[str] | None,
+    work: Callable[[Callable[[str, int], Any], str], tuple],
+    fields: T.StructType,
+    calls_in_flight: int,
+    partitions: int | None,
+    call_log: str | None = None,
+    call_limit: int | None = None,
+) -> DataFrame:
+    """The one Python stage that calls the models: the ``keep`` columns, then ``fields``."""
+    _ship_library()
+    keep = [c for c in tasks.columns if c != prompt_col] if keep is None else list(keep)
+    staged = tasks.select(*dict.fromkeys([*keep, "llm_model"]), tasks[prompt_col].alias("__prompt"))
+    in_schema = {f.name: f for f in staged.schema.fields}
+    out_schema = T.StructType([in_schema[c] for c in keep] + fields.fields)
+    run = None
+    if call_log:
+        run = f"{journal_uri(call_log)}/run-{uuid.uuid4().hex}"
+        staged = with_logged_answers(staged, call_log)
+    if call_limit is None:
+        spread = _spread(staged, partitions)
+    else:
+        spread, calls_in_flight = _by_model(staged, call_limit)
+
+    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _run_partition(batches, client_factory, keep, work, fields.fieldNames(), calls_in_flight, run)
+
+    return spread.mapInPandas(call, out_schema)
 
 
 def evaluate_with_retry(
@@ -161,6 +233,8 @@ def evaluate_with_retry(
     max_attempts: int = MAX_ATTEMPTS,
     calls_in_flight: int = DEFAULT_CALLS_IN_FLIGHT,
     partitions: int | None = None,
+    call_log: str | None = None,
+    call_limit: int | None = None,
 ) -> DataFrame:
     """One review record per task, calling with retries.
 
@@ -168,24 +242,19 @@ def evaluate_with_retry(
     columns (default: every column but the prompt), then ``relevance_score,
     reasoning, commentary, looked_up_ancestor, raw_llm_output, raw_llm_input,
     processing_error, parse_error, parse_success`` and ``calls``.
+
+    ``call_log`` names a folder for a journal of all answers (see
+    :mod:`termjury.operators.journal`); ``call_limit`` bounds the calls in progress at
+    each model, in place of ``calls_in_flight`` and ``partitions``.
     """
-    _ship_library()
-    keep = [c for c in tasks.columns if c != prompt_col] if keep is None else list(keep)
-    staged = tasks.select(*keep, *([] if "llm_model" in keep else ["llm_model"]),
-                          tasks[prompt_col].alias("__prompt"))
-    in_schema = {f.name: f for f in staged.schema.fields}
-    out_schema = T.StructType([in_schema[c] for c in keep] + _REVIEW_FIELDS.fields)
     attempts = int(max_attempts)
 
     def work(call, prompt):
         return review_task(call, prompt, attempts)
 
-    def run(batches):
-        return _run_partition(
-            batches, client_factory, keep, work, _REVIEW_FIELDS.fieldNames(), calls_in_flight
-        )
-
-    return _spread(staged, partitions).mapInPandas(run, out_schema)
+    return _call_stage(
+        tasks, client_factory, prompt_col, keep, work, _REVIEW_FIELDS, calls_in_flight, partitions, call_log, call_limit
+    )
 
 
 def invoke_models(
@@ -201,16 +270,4 @@ def invoke_models(
     Output: the ``keep`` columns, ``raw_llm_output`` (NULL if the call raised)
     and ``call_error`` (NULL if a reply came).
     """
-    _ship_library()
-    keep = [c for c in tasks.columns if c != prompt_col] if keep is None else list(keep)
-    staged = tasks.select(*keep, *([] if "llm_model" in keep else ["llm_model"]),
-                          tasks[prompt_col].alias("__prompt"))
-    in_schema = {f.name: f for f in staged.schema.fields}
-    out_schema = T.StructType([in_schema[c] for c in keep] + _CALL_FIELDS.fields)
-
-    def run(batches):
-        return _run_partition(
-            batches, client_factory, keep, call_once, _CALL_FIELDS.fieldNames(), calls_in_flight
-        )
-
-    return _spread(staged, partitions).mapInPandas(run, out_schema)
+    return _call_stage(tasks, client_factory, prompt_col, keep, call_once, _CALL_FIELDS, calls_in_flight, partitions)

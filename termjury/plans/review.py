@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termjury.functions.rubric import DEFAULT_RUBRIC
 from termjury.functions.text import prompt
 from termjury.operators.concepts import prepare_concepts
-from termjury.operators.conditions import load_conditions, pending_conditions
+from termjury.operators.conditions import load_conditions, pending_conditions, stored_conditions
 from termjury.operators.joins import join_lookup
 from termjury.operators.evaluate import ClientFactory, evaluate_with_retry
 from termjury.operators.models import required_models
@@ -30,10 +30,13 @@ from termjury.sources.results import (
     append_results,
     check_target,
     commit_results,
+    finish_commits,
     is_path,
     load_results,
     location_exists,
     overwrite_results,
+    spread_writes,
+    stage,
 )
 from termjury.sources.tables import require_columns
 
@@ -113,8 +116,6 @@ def number_commits(
     counts.  The numbered list is written to ``folder``; returns it and the
     number of commits.
     """
-    from termjury.sources.results import stage
-
     rows = pending.select("position", "concept_set_id")
     if not sets_per_commit:
         numbered = stage(rows.withColumn("commit", F.lit(0).cast("long")), folder)
@@ -142,9 +143,14 @@ def number_commits(
 
 
 def by_commit(rows: DataFrame, numbered: DataFrame, folder: str) -> Callable[[int], DataFrame]:
-    """Store the pending sets' rows by commit; returns what reads one commit's rows."""
+    """Store the numbered sets' rows by commit; returns what reads one commit's rows.
+
+    ``rows`` is stored as it comes, counted, and then divided into as many files for
+    each commit as its rows need.
+    """
     commits = numbered.select("concept_set_id", "commit").distinct()
-    join_lookup(rows, commits, "concept_set_id").write.partitionBy("commit").parquet(folder)
+    numbered_rows = stage(join_lookup(rows, commits, "concept_set_id"), f"{folder}-flat")
+    spread_writes(numbered_rows, "commit").write.partitionBy("commit").parquet(folder)
 
     def read(commit: int) -> DataFrame:
         part = f"{folder}/commit={commit}"
@@ -210,7 +216,7 @@ def _commit_if_any(results: DataFrame, target: str, fmt: str) -> bool:
     a flat write followed by a by-set write from the staged Parquet.
     """
     from termjury.session import remove_own_folder, work_folder
-    from termjury.sources.results import has_rows, stage
+    from termjury.sources.results import has_rows
 
     spark = results.sparkSession
     folder = work_folder(spark, "batch")
@@ -226,39 +232,22 @@ def _commit_if_any(results: DataFrame, target: str, fmt: str) -> bool:
         remove_own_folder(spark, folder)
 
 
-def _review_with_run_prompts(
-    concepts: DataFrame,
-    worklist: DataFrame,
-    numbered: DataFrame,
-    commits: int,
-    names: list[str],
-    client_factory: ClientFactory,
-    target: str,
-    rubric: str,
-    types: Sequence[str],
-    fmt: str,
-    **call_options,
+def grade_commits(
+    tasks: Callable[[int], DataFrame], commits: int, client_factory: ClientFactory, target: str, fmt: str, **call_options
 ) -> None:
-    """The built-in review of all commits of one run.
+    """Call the models for one commit's tasks after another, and store each commit's records."""
+    keep = ["condition", "concept_set_id", "concept_id", "concept_name", "llm_model"]
+    for i in range(commits):
+        evaluated = evaluate_with_retry(tasks(i), client_factory, keep=keep, **call_options)
+        _commit_if_any(as_results(evaluated), target, fmt)
 
-    The prompts of every pending set are computed once and stored in the
-    run's work folder by commit; each commit then reads only its own.
-    """
-    from termjury.session import remove_own_folder, work_folder
 
-    conditions = load_conditions(
-        join_lookup(worklist, numbered.select("concept_set_id"), "concept_set_id", "left_semi")
-    )
-    folder = work_folder(concepts.sparkSession, "run-prompts")
-    prompts = by_commit(prompts_for_conditions(concepts, conditions, rubric, types).drop("text"), numbered, folder)
-    keep = ["condition", "concept_set_id", "concept_id", "concept_name", "llm_model"]
-    try:
-        for i in range(commits):
-            tasks = fan_out_models(prompts(i), names)
-            evaluated = evaluate_with_retry(tasks, client_factory, keep=keep, **call_options)
-            _commit_if_any(as_results(evaluated), target, fmt)
-    finally:
-        remove_own_folder(concepts.sparkSession, folder)
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove what a run stored for itself under names that start with ``folder``."""
+    from termjury.session import remove_own_folder
+
+    for part in ("", "-ranged", "-rows", "-rows-flat", "-open"):
+        remove_own_folder(spark, folder + part)
 
 
 def review_conditions(
@@ -281,13 +270,17 @@ def review_conditions(
     ``reviewer`` replaces the built-in per-set review; it gets each commit's
     conditions and candidates.  A run that stops is resumed by calling again.
     A run with nothing pending makes no model call, and neither does one whose
-    ``target`` cannot be stored into: that raises first.
+    ``target`` cannot be stored into: that raises first.  Further options go to
+    ``evaluate_with_retry``; with ``call_log``, a run that is started again takes all
+    answers that it had.
     """
     require_columns(concepts.columns, REQUIRED_CONCEPT_COLUMNS)
     spark = concepts.sparkSession
-    from termjury.session import remove_own_folder, work_folder
+    from termjury.session import work_folder
 
     check_target(spark, target, fmt)
+    if is_path(target):
+        finish_commits(spark, target)
     stored = load_results(spark, target, fmt)
     pending = pending_conditions(load_conditions(worklist), stored)
     # Fixed before any write, so the run's own commits do not change it.
@@ -295,17 +288,66 @@ def review_conditions(
     numbered, commits = number_commits(pending, sets_per_commit, scratch)
     try:
         if reviewer is not None:
-            candidates = by_commit(concepts, numbered, f"{scratch}-candidates")
+            candidates = by_commit(concepts, numbered, f"{scratch}-rows")
             for i in range(commits):
                 sets = _commit_sets(numbered, i, sets_per_commit)
                 review_batch(candidates(i), worklist, sets, reviewer, target, fmt)
         elif commits:
-            _review_with_run_prompts(
-                concepts, worklist, numbered, commits, required_models(models),
-                client_factory, target, rubric, types, fmt, **call_options,
-            )
+            names = required_models(models)
+            conditions = load_conditions(join_lookup(worklist, numbered.select("concept_set_id"), "concept_set_id", "left_semi"))
+            prompts = by_commit(prompts_for_conditions(concepts, conditions, rubric, types).drop("text"), numbered, f"{scratch}-rows")
+            grade_commits(lambda i: fan_out_models(prompts(i), names), commits, client_factory, target, fmt, **call_options)
     finally:
-        remove_own_folder(spark, scratch)
-        remove_own_folder(spark, f"{scratch}-ranged")
-        remove_own_folder(spark, f"{scratch}-candidates")
+        remove_scratch(spark, scratch)
     return load_results(spark, target, fmt)
+
+
+def complete_stored_reviews(
+    concepts: DataFrame,
+    worklist: DataFrame,
+    models: DataFrame | Iterable[str],
+    client_factory: ClientFactory,
+    target: str,
+    rubric: str = DEFAULT_RUBRIC,
+    types: Sequence[str] = MULTI_SET_TYPES,
+    sets_per_commit: int | None = 100,
+    fmt: str = "parquet",
+    **call_options,
+) -> DataFrame:
+    """Grade what stored sets still lack; returns the whole table.
+
+    A task of a stored set is open if no stored row of its set, concept id, name and
+    model was parsed: it failed, a stopped run never reached it, or its term or model
+    is new.  Each open task adds one row.  Stored rows stay as they are, and
+    sets without any are left to ``review_conditions``.  A run that stops is
+    resumed by calling again, which calls only tasks still without a grade.
+    """
+    from termjury.session import work_folder
+
+    require_columns(concepts.columns, REQUIRED_CONCEPT_COLUMNS)
+    spark, names = concepts.sparkSession, required_models(models)
+    check_target(spark, target, fmt)
+    if is_path(target):
+        finish_commits(spark, target)
+    stored = load_results(spark, target, fmt)
+    conditions = stored_conditions(load_conditions(worklist), stored)
+    tasks = fan_out_models(prompts_for_conditions(concepts, conditions, rubric, types).drop("text"), names)
+    scratch = work_folder(spark, "open")
+    try:
+        # Fixed before any write, so the run's own commits do not change it.
+        unanswered = stage(without_grade(tasks, stored), f"{scratch}-open")
+        sets = unanswered.groupBy("concept_set_id").agg(F.min("position").alias("position"))
+        numbered, commits = number_commits(sets, sets_per_commit, scratch)
+        if commits:
+            grade_commits(by_commit(unanswered, numbered, f"{scratch}-rows"), commits, client_factory, target, fmt, **call_options)
+    finally:
+        remove_scratch(spark, scratch)
+    return load_results(spark, target, fmt)
+
+
+def without_grade(tasks: DataFrame, results: DataFrame) -> DataFrame:
+    """Tasks whose set, concept id, name and model have no parsed row; NULL equals NULL."""
+    key = ("concept_set_id", "concept_id", "concept_name", "llm_model")
+    done = results.where("parse_success").select(*[F.col(c).cast(tasks.schema[c].dataType).alias(f"__{c}") for c in key]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in key]
+    return tasks.join(done, same, "left_anti")
