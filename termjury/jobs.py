@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termjury.operators import call_log, concepts as cc, conditions as cond, reports
+from termjury.operators import call_log, concepts as cc, conditions as cond, grades, reports
 from termjury.operators.models import model_names, select_models
 from termjury.operators.tasks import fan_out_models
 from termjury.schema import SINGLE_SET_TYPES
@@ -187,6 +187,16 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.model_agreement(results(spark, data_dir))
 
 
+def final_concept_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored concepts belong to their sets, by majority of the models."""
+    return grades.final_concept_sets(results(spark, data_dir))
+
+
+def grader_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each pair of models agrees beyond chance."""
+    return grades.grader_reliability(results(spark, data_dir))
+
+
 def review_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.review_failures(results(spark, data_dir))
 

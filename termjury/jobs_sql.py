@@ -285,6 +285,43 @@ SELECT coalesce(a.llm_model, b.llm_model) AS llm_model, coalesce(calls, 0)::BIGI
 FROM a FULL JOIN b ON a.llm_model = b.llm_model
 """
 
+GRADED = r"""
+SELECT *, CASE WHEN parse_success THEN TRY_CAST(regexp_extract(
+  relevance_score, '^[\s\x0b\x1c-\x1f\x85\p{Z}*]*([1-5])[\s\x0b\x1c-\x1f\x85\p{Z}*]*$', 1) AS INTEGER) END AS grade
+FROM review_results
+"""
+
+FINAL_CONCEPT_SETS_SQL = f"""
+SELECT concept_set_id, concept_id, min(name) AS concept_name, count(vote) AS votes,
+       count(*) FILTER (vote >= 4) AS in_favour,
+       CASE WHEN count(*) FILTER (vote >= 4) * 2 > count(vote) THEN 'include'
+            WHEN count(*) FILTER (vote >= 4) * 2 < count(vote) THEN 'exclude'
+            ELSE 'undecided' END AS decision
+FROM (SELECT concept_set_id, concept_id, llm_model, max(grade) AS vote, min(concept_name) AS name
+      FROM ({GRADED}) GROUP BY ALL)
+GROUP BY concept_set_id, concept_id
+"""
+
+GRADER_RELIABILITY_SQL = f"""
+WITH votes AS (
+  SELECT concept_set_id, raw_llm_input, llm_model, max(grade) AS g FROM ({GRADED}) WHERE grade IS NOT NULL GROUP BY ALL
+), pairs AS (
+  SELECT a.llm_model AS model_a, b.llm_model AS model_b, a.g AS ga, b.g AS gb
+  FROM votes a JOIN votes b USING (concept_set_id, raw_llm_input) WHERE a.llm_model < b.llm_model
+), counts AS (
+  SELECT model_a, model_b, ga, gb, count(*) AS n FROM pairs GROUP BY ALL
+), chance AS (
+  SELECT a.model_a, a.model_b, sum(a.n * b.n * (a.ga - b.gb) * (a.ga - b.gb)) AS apart
+  FROM counts a JOIN counts b ON a.model_a = b.model_a AND a.model_b = b.model_b GROUP BY ALL
+)
+SELECT p.model_a, p.model_b, count(*) AS prompts, count(*) FILTER (ga = gb) AS same_grade,
+       avg(ga - gb) AS mean_difference,
+       CASE WHEN any_value(c.apart) != 0
+            THEN 1 - avg((ga - gb) * (ga - gb)) / (any_value(c.apart) / (count(*) * count(*))) END AS kappa
+FROM pairs p JOIN chance c ON p.model_a = c.model_a AND p.model_b = c.model_b
+GROUP BY p.model_a, p.model_b
+"""
+
 JOB_SQL = {
     "load_concepts": LOAD_CONCEPTS_SQL,
     "validate_concepts": VALIDATE_CONCEPTS_SQL,
@@ -313,6 +350,8 @@ JOB_SQL = {
     "failed_reviews": FAILED_REVIEWS_SQL,
     "score_distribution": SCORE_DISTRIBUTION_SQL,
     "model_agreement": MODEL_AGREEMENT_SQL,
+    "final_concept_sets": FINAL_CONCEPT_SETS_SQL,
+    "grader_reliability": GRADER_RELIABILITY_SQL,
     "review_failures": REVIEW_FAILURES_SQL,
     "review_progress": REVIEW_PROGRESS_SQL,
     "call_error_summary": CALL_ERROR_SUMMARY_SQL,

@@ -192,15 +192,15 @@ def _by_model(tasks: DataFrame, limit: int) -> tuple[DataFrame, int]:
     return tasks.repartitionById(max(1, len(models)) * lanes, (model * lanes + lane).cast("int")), threads
 
 
-def _call_stage(
+def call_stage(
     tasks: DataFrame,
     client_factory: ClientFactory,
     prompt_col: str,
     keep: Sequence[str] | None,
     work: Callable[[Callable[[str, int], Any], str], tuple],
     fields: T.StructType,
-    calls_in_flight: int,
-    partitions: int | None,
+    calls_in_flight: int = DEFAULT_CALLS_IN_FLIGHT,
+    partitions: int | None = None,
     call_log: str | None = None,
     call_limit: int | None = None,
 ) -> DataFrame:
@@ -252,7 +252,7 @@ def evaluate_with_retry(
     def work(call, prompt):
         return review_task(call, prompt, attempts)
 
-    return _call_stage(
+    return call_stage(
         tasks, client_factory, prompt_col, keep, work, _REVIEW_FIELDS, calls_in_flight, partitions, call_log, call_limit
     )
 
@@ -270,4 +270,4 @@ def invoke_models(
     Output: the ``keep`` columns, ``raw_llm_output`` (NULL if the call raised)
     and ``call_error`` (NULL if a reply came).
     """
-    return _call_stage(tasks, client_factory, prompt_col, keep, call_once, _CALL_FIELDS, calls_in_flight, partitions)
+    return call_stage(tasks, client_factory, prompt_col, keep, call_once, _CALL_FIELDS, calls_in_flight, partitions)
