@@ -47,7 +47,7 @@ def _fs_path(spark: SparkSession, location: str):
     return fs, path
 
 
-def _children(spark: SparkSession, location: str) -> list:
+def children(spark: SparkSession, location: str) -> list:
     """Entries of a folder, hidden ones left out; none if it does not exist."""
     fs, path = _fs_path(spark, location)
     if not fs.exists(path) or not fs.getFileStatus(path).isDirectory():
@@ -55,7 +55,7 @@ def _children(spark: SparkSession, location: str) -> list:
     return [st for st in fs.listStatus(path) if not st.getPath().getName().startswith(("_", "."))]
 
 
-def _rename(spark: SparkSession, source: str, target: str) -> None:
+def rename(spark: SparkSession, source: str, target: str) -> None:
     fs, path = _fs_path(spark, source)
     renamed = _fs_path(spark, target)[1]
     fs.mkdirs(renamed.getParent())
@@ -72,7 +72,7 @@ def location_exists(spark: SparkSession, location: str) -> bool:
 
 def stored_by_commit(spark: SparkSession, location: str) -> bool:
     """Whether a results folder keeps each commit in a sub-folder of its own."""
-    return any(st.getPath().getName().startswith(COMMIT) for st in _children(spark, location))
+    return any(st.getPath().getName().startswith(COMMIT) for st in children(spark, location))
 
 
 def empty_results(spark: SparkSession) -> DataFrame:
@@ -185,7 +185,7 @@ def overwrite_results(df: DataFrame, location: str, fmt: str = "parquet") -> Dat
 
 def _rename_table(spark: SparkSession, old: str, new: str) -> None:
     if is_path(old):
-        _rename(spark, old, new)
+        rename(spark, old, new)
     else:
         spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
 
@@ -247,18 +247,18 @@ def _check_types(new: T.StructType, stored: T.StructType | None) -> None:
 
 def _publish_sets(spark: SparkSession, staged: str, location: str) -> None:
     """Move each staged set folder into the table, with one rename for each set that is new to it."""
-    for status in _children(spark, staged):
+    for status in children(spark, staged):
         name, source = status.getPath().getName(), str(status.getPath())
         target = f"{location.rstrip('/')}/{name}"
         if not status.isDirectory():
             # Rows without a set are stored at the top of the table.
-            _rename(spark, source, f"{location.rstrip('/')}/{uuid.uuid4().hex[:8]}-{name}")
+            rename(spark, source, f"{location.rstrip('/')}/{uuid.uuid4().hex[:8]}-{name}")
         elif not location_exists(spark, target):
-            _rename(spark, source, target)
+            rename(spark, source, target)
         else:
-            for part in _children(spark, source):
+            for part in children(spark, source):
                 file = part.getPath()
-                _rename(spark, str(file), f"{target}/{uuid.uuid4().hex[:8]}-{file.getName()}")
+                rename(spark, str(file), f"{target}/{uuid.uuid4().hex[:8]}-{file.getName()}")
 
 
 def has_rows(spark: SparkSession, folder: str) -> bool:
@@ -283,7 +283,7 @@ def _stored_schema(spark: SparkSession, location: str) -> T.StructType | None:
     """All columns of the stored files, the set column last; None when no file is stored yet."""
     if stored_by_commit(spark, location):
         return _read_commits(spark, location).schema
-    if _children(spark, location):
+    if children(spark, location):
         return spark.read.option("mergeSchema", "true").parquet(location).schema
     return None
 
@@ -304,7 +304,7 @@ def publish_commit(new: DataFrame, folder: str) -> bool:
     new.write.mode("errorifexists").parquet(staging)
     if not has_rows(spark, staging):
         return False
-    _rename(spark, staging, f"{folder.rstrip('/')}/{COMMIT}{token}")
+    rename(spark, staging, f"{folder.rstrip('/')}/{COMMIT}{token}")
     return True
 
 
@@ -323,7 +323,7 @@ def append_results(new: DataFrame, location: str, staged: bool = False) -> int:
 
     spark = new.sparkSession
     numbered = dict(new.dtypes).get(PARTITION_COLUMN, "string") != "string"
-    if stored_by_commit(spark, location) or not (numbered or _children(spark, location)):
+    if stored_by_commit(spark, location) or not (numbered or children(spark, location)):
         return int(publish_commit(new, location))
     finish_commits(spark, location)
     own_copy = None
@@ -332,7 +332,7 @@ def append_results(new: DataFrame, location: str, staged: bool = False) -> int:
         new = stage(new, own_copy)
     staging = f"{location.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}"
     spread_writes(new).write.mode("errorifexists").partitionBy(*_partitioned(new)).parquet(staging)
-    published = len(_children(spark, staging))
+    published = len(children(spark, staging))
     if published:
         fs, mark = _fs_path(spark, f"{staging}/{PUBLISHING}")
         fs.create(mark).close()

@@ -98,9 +98,11 @@ class TableFolder:
         """Read a table as a stream of newly arriving files.
 
         A table stored as a folder streams its files; a table stored as one
-        file streams that file from its folder.
+        file streams that file from its folder, whatever else lies there.
         """
-        path = self.path(name)
+        return self.stream_location(self.path(name), schema, files_per_trigger)
+
+    def stream_location(self, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -109,4 +111,6 @@ class TableFolder:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         if fs.getFileStatus(hpath).isDirectory():
             return reader.parquet(path)
-        return reader.option("pathGlobFilter", hpath.getName()).parquet(str(hpath.getParent()))
+        # Without recursive lookup, tables stored by set beside the file would clash with it.
+        one_file = {"pathGlobFilter": hpath.getName(), "recursiveFileLookup": True}
+        return reader.options(**one_file).parquet(str(hpath.getParent()))

@@ -181,7 +181,7 @@ def test_rows_for_stored_sets_are_added_whole_after_a_stop(spark, scratch, monke
     all_rows = stored(spark).withColumn("concept_set_id", (F.col("concept_id") % 3).cast("bigint"))
     store.commit_results(all_rows, target)
     monkeypatch.setattr(store, "ROWS_PER_WRITE_TASK", 20)  # several files for each set
-    rename, moved = store._rename, []
+    rename, moved = store.rename, []
 
     def stops(*names):
         moved.append(names)
@@ -190,7 +190,7 @@ def test_rows_for_stored_sets_are_added_whole_after_a_stop(spark, scratch, monke
         rename(*names)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(store, "_rename", stops)
+        patch.setattr(store, "rename", stops)
         store.commit_results(all_rows, target)
     partly = store.load_results(spark, target).count()
     assert all_rows.count() < partly < 2 * all_rows.count()
@@ -206,7 +206,7 @@ def test_commit_to_an_undivided_table_is_all_or_nothing(spark, monkeypatch):
         raise InterruptedError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(store, "_rename", stop)
+        patch.setattr(store, "rename", stop)
         store.commit_results(all_rows, name)
     spark.catalog.refreshTable(name)
     assert diff_rows(rows(spark.table(name).drop("looked_up_ancestor")), rows(all_rows.drop("looked_up_ancestor"))) == []

@@ -99,3 +99,21 @@ def test_long_running_prepare_and_progress_streams(spark, scratch):
     prepared = jobs.prepare_all_sets(spark, src)
     assert diff_rows(rows(spark.read.parquet(terms).select(*prepared.columns)), rows(prepared)) == []
     assert diff_rows(rows(progress_report(spark, src, counts)), rows(jobs.review_progress(spark, src))) == []
+
+
+def test_streams_work_beside_the_reviews_own_results(spark, scratch):
+    """A review stores its results by set beside the tables; every stream still equals its batch form."""
+    from tests.clients import VariedClient
+
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    split_copy(data_dir("odd"), folder, "none", 1, 0)
+    path = f"{folder}/condition_worklist.parquet"
+    pq.write_table(pq.read_table(path).sort_by("position").slice(0, 3), path)
+    counts, ck = os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
+    for _ in range(2):
+        progress = review_progress_stream(spark, folder, counts, ck)
+        assert diff_rows(rows(progress), rows(jobs.review_progress(spark, folder))) == []
+        jobs.review_worklist(spark, folder, lambda model: VariedClient())
+    assert diff_rows(rows(parse_replies_stream(spark, folder)), rows(jobs.parse_verdicts(spark, folder))) == []
+    assert diff_rows(rows(prepare_concepts_stream(spark, folder)), rows(jobs.prepare_all_sets(spark, folder))) == []
