@@ -26,6 +26,8 @@ PASSAGE_WORDS = 8
 TOP_PASSAGES = 4
 SLICE_CHARS = 1 << 18
 SAMPLE_PER_LABEL = 1500
+FIRST_PASSAGES = 12
+CLEAN_PASSAGES = 2
 DECAY = 0.999
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,45 +76,65 @@ class ToxicityModel:
         return probability(rows, self.calibration)
 
 
+def chosen_passages(
+    sample: LabelledTexts, texts: np.ndarray, ngram_scores: np.ndarray | None, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passages that one epoch trains on: their n-grams, their lengths, and the text of each.
+
+    Without scores yet, any few passages of each text; later each text's highest
+    one, and any of the clean texts' others.  Texts are read one by one, so only what
+    is chosen stays in memory.
+    """
+    ngrams, lengths, document = [], [], []
+    for n in texts:
+        for found, owners in passages(sample.texts[n]):
+            sizes = np.bincount(owners)
+            present = np.flatnonzero(sizes)
+            if ngram_scores is None:
+                picked = rng.permutation(present)[:FIRST_PASSAGES]
+            else:
+                means = np.bincount(owners, ngram_scores[found])[present] / np.maximum(sizes[present], 40)
+                others = rng.choice(present, CLEAN_PASSAGES) if sample.labels[n] == 0 else present[:0]
+                picked = np.unique(np.r_[present[np.argmax(means)], others])
+            kept = np.flatnonzero(np.isin(owners, picked))
+            ngrams.append(found[kept[np.argsort(owners[kept], kind="stable")]])
+            lengths.append(sizes[np.sort(picked)])
+            document.append(np.full(len(picked), n))
+    return np.concatenate(ngrams), np.concatenate(lengths), np.concatenate(document)
+
+
 def train(sample: LabelledTexts, epochs: int = 8, seed: int = 5) -> ToxicityModel:
-    """Fit vectors and softmax on four fifths of the sample, the calibration on the rest."""
+    """Fit vectors and softmax on four fifths of each label's texts, the calibration on the rest.
+
+    Texts without any word teach nothing.  Where the others have only one label, or
+    a part of the sample would, every text scores the share of toxic ones.
+    """
     rng = np.random.default_rng(seed)
     size = 1 << BUCKET_BITS
-    if len(set(sample.labels)) < 2:
-        share = float(sample.labels.mean()) if len(sample.labels) else 0.0
-        return ToxicityModel(np.zeros(size, np.float32), np.array([0.0, 0.0, 0.0, 8.0 if share else -8.0]))
-    buckets, starts, document = [], [0], []
-    fitted = np.arange(len(sample.texts)) % 5 != 0
-    for n in np.flatnonzero(fitted):
-        for found, owners in passages(sample.texts[n]):
-            order = np.argsort(owners, kind="stable")
-            sizes = np.bincount(owners)
-            buckets.append(found[order])
-            for count in sizes[sizes > 0]:
-                starts.append(starts[-1] + int(count))
-                document.append(n)
-    flat, starts, document = np.concatenate(buckets), np.array(starts), np.array(document)
-    counts, first = np.diff(starts), starts[:-1]
+    worded = np.array([bool(text.strip()) for text in sample.texts], bool)
+    place = np.zeros(len(worded), np.int64)
+    for label in (0, 1):
+        own = np.flatnonzero(worded & (sample.labels == label))
+        place[own] = np.arange(len(own))
+    fitted, rest = np.flatnonzero(worded & (place % 5 != 0)), np.flatnonzero(worded & (place % 5 == 0))
+    if len(set(sample.labels[fitted])) < 2:
+        share = float(np.average(sample.labels, weights=sample.weights)) if len(sample.labels) else 0.0
+        odds = np.log(np.clip(share, 1e-4, 1 - 1e-4) / (1 - np.clip(share, 1e-4, 1 - 1e-4)))
+        return ToxicityModel(np.zeros(size, np.float32), np.array([0.0, 0.0, 0.0, odds]))
     vectors = rng.normal(0, 0.1, (size, DIMENSIONS)).astype(np.float32)
     softmax = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     momentum = [np.zeros_like(vectors), np.zeros_like(softmax)]
     spread = [np.zeros_like(vectors), np.zeros_like(softmax)]
     step = 0
     for epoch in range(epochs):
-        scores = (vectors @ (softmax[:, 1] - softmax[:, 0]))[flat]
-        means = np.add.reduceat(scores, first) / np.maximum(counts, 40)
-        if epoch < 2:  # any passages, before the scores say which one counts
-            active = rng.permutation(len(means))[: 12 * len(sample.texts)]
-        else:
-            by_document = np.lexsort((means, document))
-            top = by_document[np.r_[document[by_document][1:] != document[by_document][:-1], True]]
-            other = rng.choice(np.flatnonzero(sample.labels[document] == 0), len(top))
-            active = rng.permutation(np.r_[top, other])
-        for batch in np.array_split(active, max(40, len(active) // 256)):
+        known = vectors @ (softmax[:, 1] - softmax[:, 0]) if epoch >= 2 else None
+        flat, counts, document = chosen_passages(sample, fitted, known, rng)
+        first = np.cumsum(counts) - counts
+        for batch in np.array_split(rng.permutation(len(counts)), max(40, len(counts) // 256)):
             lengths = counts[batch]
-            inside = np.repeat(first[batch] - np.r_[0, np.cumsum(lengths)[:-1]], lengths) + np.arange(lengths.sum())
-            ngrams = flat[inside]
-            hidden = np.add.reduceat(vectors[ngrams], np.r_[0, np.cumsum(lengths)[:-1]]) / np.maximum(lengths, 40)[:, None]
+            begins = np.cumsum(lengths) - lengths
+            ngrams = flat[np.repeat(first[batch] - begins, lengths) + np.arange(lengths.sum())]
+            hidden = np.add.reduceat(vectors[ngrams], begins) / np.maximum(lengths, 40)[:, None]
             logits = hidden @ softmax
             shares = np.exp(logits - logits.max(1, keepdims=True))
             shares /= shares.sum(1, keepdims=True)
@@ -128,7 +150,6 @@ def train(sample: LabelledTexts, epochs: int = 8, seed: int = 5) -> ToxicityMode
                 weights -= 0.03 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-7)
                 weights *= DECAY
     model = ToxicityModel((vectors @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), np.zeros(4))
-    rest = np.flatnonzero(~fitted)
     rows = np.array([model.features(sample.texts[n]) for n in rest])
     model.calibration = fit_logistic(rows, sample.labels[rest], sample.weights[rest])
     return model
