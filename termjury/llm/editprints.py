@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 256
+STEPS_AT_ONCE = 1 << 18
 PHASES = 1024  # steps after which the walk's random bits repeat
 CLASSES = 64  # characters share random bits by a hash of their code point
 BANDS = 32
@@ -50,10 +51,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
 @cache
 def ranked_steps(doublings: int) -> np.ndarray:
     """Steps below 2**(doublings + 1) with a low hash, lowest first: enough for any half of them."""
-    steps = np.arange(1 << (doublings + 1), dtype=np.uint64)
-    ranks = mixed(steps + np.uint64(1))
-    kept = np.flatnonzero(ranks <= np.uint64(min(1.0, 8 * SAMPLES / (1 << doublings)) * (2**64 - 2048)))
-    return kept[np.argsort(ranks[kept])]
+    highest = np.uint64(min(1.0, 8 * SAMPLES / (1 << doublings)) * (2**64 - 2048))
+    kept, ranks = [], []
+    for begin in range(0, 1 << (doublings + 1), STEPS_AT_ONCE):
+        steps = np.arange(begin, min(begin + STEPS_AT_ONCE, 1 << (doublings + 1)))
+        hashes = mixed(steps.astype(np.uint64) + np.uint64(1))
+        kept.append(steps[hashes <= highest])
+        ranks.append(hashes[hashes <= highest])
+    return np.concatenate(kept)[np.argsort(np.concatenate(ranks))]
 
 
 def sampled_steps(chars: int) -> np.ndarray:
