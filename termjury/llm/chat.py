@@ -1,6 +1,6 @@
 """Chat formatting: records of several layouts to one marked-up text.
 
-A record is a JSON object that holds a conversation in some layout: a list of
+A record is a JSON object or a struct that holds a conversation in some layout: a list of
 messages, an instruction with its output, a prompt with its completion.  The
 layout is recognised by a hash of the record's nested field paths, which picks
 one of the mappings declared below.  Fields that no mapping uses are ignored.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # A backslash, or the first character of <|...|>, <s>, </s>, <<SYS>>, <</SYS>>, [INST], [/INST].
@@ -34,6 +35,7 @@ EXCHANGES = {
     ("prompt", "response", "system"): (("system", ("system",)), ("user", ("prompt",)), ("assistant", ("response",))),
     ("answer", "question"): (("user", ("question",)), ("assistant", ("answer",))),
 }
+TURNS = "array<struct<role: string, text: string>>"
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 FIELDS = sorted({p for paths in (*TURN_LISTS, *EXCHANGES) for p in paths})
@@ -63,34 +65,48 @@ def layout_hash(paths: Column) -> Column:
     return F.xxhash64(F.array_join(paths, "\n"))
 
 
-def turns_of(record: Column) -> Column:
-    """The record's turns as an array of (role, text); NULL if no mapping fits."""
-    parsed, found = F.from_json(record, RECORD_TYPE), layout(record)
-    turns = F.lit(None).cast("array<struct<role: string, text: string>>")
-    filled = lambda x: F.coalesce(x, F.lit(""))
+def filled(text: Column) -> Column:
+    return F.coalesce(text, F.lit(""))
+
+
+def listed_turns(record: Column, name: str, role: str, text: str) -> Column:
     names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
-    for paths, (name, role, text) in TURN_LISTS.items():
-        of_list = F.transform(
-            parsed[name],
-            lambda t: F.struct(
-                filled(F.coalesce(names[t[role]], t[role])).alias("role"), filled(t[text]).alias("text")
-            ),
-        )
-        turns = F.when(found == layout_hash(F.array(*map(F.lit, paths))), of_list).otherwise(turns)
-    for paths, exchange in EXCHANGES.items():
-        of_fields = F.array(
-            *[
-                F.struct(
-                    F.lit(role).alias("role"),
-                    F.array_join(F.filter(F.array(*[parsed[f] for f in fields]), lambda x: x != ""), "\n\n").alias("text"),
-                )
-                for role, fields in exchange
-            ]
-        )
-        turns = F.when(found == layout_hash(F.array(*map(F.lit, paths))), of_fields).otherwise(turns)
+    turn = lambda t: F.struct(
+        filled(F.coalesce(names[t[role]], t[role])).alias("role"), filled(t[text]).alias("text")
+    )
+    return F.transform(record[name], turn)
+
+
+def exchanged_turns(record: Column, *exchange: tuple[str, tuple[str, ...]]) -> Column:
+    joined = lambda fields: F.array_join(F.filter(F.array(*[record[f] for f in fields]), lambda x: x != ""), "\n\n")
+    return F.array(*[F.struct(F.lit(role).alias("role"), joined(fields).alias("text")) for role, fields in exchange])
+
+
+# Field paths -> the function that reads such records, and what to call it with.
+MAPPINGS = {paths: (listed_turns, mapping) for paths, mapping in TURN_LISTS.items()} | {
+    paths: (exchanged_turns, mapping) for paths, mapping in EXCHANGES.items()
+}
+
+
+def turns_of(record: Column) -> Column:
+    """The turns of a JSON record as an array of (role, text); NULL if no mapping fits."""
+    parsed, found = F.from_json(record, RECORD_TYPE, {"maxStringLen": str(2**31 - 1)}), layout(record)
+    turns = F.lit(None).cast(TURNS)
+    for paths, (read, mapping) in MAPPINGS.items():
+        turns = F.when(found == layout_hash(F.array(*map(F.lit, paths))), read(parsed, *mapping)).otherwise(turns)
     return turns
 
 
+def turns_of_struct(record: Column, kind: T.StructType) -> Column:
+    """The same for a record with typed fields, whose schema has the field paths; no text is parsed."""
+    paths = set(kind.names)
+    for field in kind:
+        inner = getattr(field.dataType, "elementType", field.dataType)
+        paths |= {f"{field.name}.{name}" for name in getattr(inner, "names", ())}
+    read, mapping = MAPPINGS.get(tuple(sorted(paths & set(FIELDS))), (None, ()))
+    return read(record, *mapping) if read else F.lit(None).cast(TURNS)
+
+
 def escaped(text: Column) -> Column:
     return F.regexp_replace(text, CONTROL, r"$1\\")
 
@@ -102,15 +118,20 @@ def unescaped(text: Column) -> Column:
 def format_chats(records: DataFrame, record_column: str = "record") -> DataFrame:
     """Add ``pieces`` and ``formatted`` to every row.
 
+    A record is a JSON text or a struct.  Texts of any length are kept whole in a
+    struct; JSON readers refuse single texts above 20 million characters, and such a record
+    counts as malformed.
+
     ``pieces`` cuts the formatted text into (text, learn); a model is trained on
     the pieces with learn true, which are the assistant's texts.  A NULL or
     malformed record and one of an unknown layout have NULL in both; a record
     with no turns has an empty text.
     """
     piece = lambda text, learn: F.struct(text.alias("text"), learn.alias("learn"))
+    record, kind = F.col(f"`{record_column}`"), records.schema[record_column].dataType
     pieces = F.flatten(
         F.transform(
-            turns_of(F.col(f"`{record_column}`")),
+            turns_of_struct(record, kind) if isinstance(kind, T.StructType) else turns_of(record),
             lambda t: F.array(
                 piece(F.concat(F.lit(START), escaped(t["role"]), F.lit(MIDDLE)), F.lit(False)),
                 piece(escaped(t["text"]), t["role"] == "assistant"),
@@ -149,7 +170,7 @@ def conversation_records(turns: DataFrame) -> DataFrame:
     return (
         turns.groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
-        .select("conv_id", F.to_json(F.struct(F.transform("messages", lambda m: m.dropFields("turn")).alias("messages"))).alias("record"))
+        .select("conv_id", F.struct(F.transform("messages", lambda m: m.dropFields("turn")).alias("messages")).alias("record"))
     )
 
 

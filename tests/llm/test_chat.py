@@ -31,6 +31,29 @@ def test_conversations_read_back_exactly(spark):
     assert formatted_digests(format_chats(conversation_records(turns.limit(0)))).count() == 0
 
 
+def test_very_long_turn_reads_back(spark):
+    """A made-up turn longer than JSON readers take."""
+    size = 21_000_000
+    text = F.when(F.col("id") == 0, F.lit("q")).otherwise(F.repeat(F.lit("x<s>"), size // 4))
+    role = F.when(F.col("id") == 0, "user").otherwise("assistant")
+    turns = spark.range(2).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), role.alias("role"), text.alias("text"))
+    got = formatted_digests(format_chats(conversation_records(turns))).first()
+    assert (got.n_turns, got.loss_chars) == (2, size)
+    assert got.loss_sha256 == hashlib.sha256(b"x<s>" * (size // 4)).hexdigest()
+
+
+def test_typed_records_of_several_layouts(spark):
+    table = spark.createDataFrame([(1, "i", "", "o")], "n int, instruction string, input string, output string")
+    for fields, expected in (
+        (["instruction", "output"], [("user", "i"), ("assistant", "o")]),
+        (["n", "instruction", "input", "output"], [("user", "i"), ("assistant", "o")]),
+        (["n", "output"], None),
+    ):
+        formatted = format_chats(table.select(F.struct(*fields).alias("record")))
+        got = formatted.select(read_turns(F.col("formatted")).alias("turns")).first().turns
+        assert (got and [tuple(t) for t in got]) == expected
+
+
 def test_layouts(spark):
     cases = [
         ({"messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}], "id": 4}, [("user", "q"), ("assistant", "a")]),
