@@ -29,7 +29,8 @@ TOGETHER = 128  # pages that the network reads side by side
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|textarea|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*(?:>|\Z)|\Z)"  # raw text, to the end if need be
-    r"|<(/?)([a-z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*)>"
+    # A quote opens a value only after an equals sign, as in browsers.
+    r"|<(/?)([a-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
@@ -281,8 +282,17 @@ def made_up_page(draw: random.Random) -> tuple[str, set[str]]:
         }.get(kind, lambda: draw.choice([long, f"<p>{long}</p>", f"<h2>{words(1, 5)}</h2><p>{long}</p>", f"{words(2, 6)} {long}"]))
         return inside(tag, content())
 
+    def symbols() -> str:
+        marks = draw.choice([["***", "$$$", "###", "%%%"], [" |", " -", " >"], ["!!", "..", "??"]])
+        return " ".join(word + draw.choice(marks) for word in words(2, 120).split())
+
+    def repeated(text: str) -> str:
+        return " ".join(" ".join([word] * 2) for word in text.split()) if draw.random() < 0.5 else " ".join([text] * 3)
+
     def paragraph() -> str:
         text = words(1, 4, ".") if draw.random() < 0.2 else words(6, 90, ".")
+        if draw.random() < 0.3:  # articles hold untidy paragraphs as well, often as the last one
+            text = draw.choice([lambda: words(1, 9), lambda: words(90, 400, "."), symbols, lambda: repeated(words(2, 30, "."))])()
         wanted.add(text)
         opened = "<b>" if draw.random() < 0.15 else ""
         form = draw.random()

@@ -32,3 +32,23 @@ def test_column(spark):
     rows = [(1, page), (2, None), (3, ""), (3, ""), (4, "<p>" * 5000), (5, page.replace("long", "word " * 50_000))]
     got = [r.t for r in spark.createDataFrame(rows, "page_id long, html string").select(main_text("html").alias("t")).collect()]
     assert got[0] == "Title here\n\nSome text of it, long enough." and got[1:5] == [""] * 4 and len(got[5]) > 250_000
+
+
+def test_every_block_of_the_article_and_no_other():
+    """Pages that mark their article with its own element show what the labeller should find."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    from termjury.llm.webtext import trained_labeller
+
+    pages = pq.read_table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "pages.parquet"), columns=["html"])
+    parsed = [blocks(html) for html in pages["html"].to_pylist()]
+    for page, kept in zip(parsed, trained_labeller().keep(parsed)):
+        assert [b.text for b, k in zip(page, kept) if k] == [b.text for b in page if "article" in b.path]
+
+
+def test_stray_quotes_lose_nothing():
+    html = """<a title=it's>b</a><p>c</p><p>it's d</p><img alt="foo""><p title="x>y">e</p><p title = 'f>'>g</p>"""
+    assert [b.text for b in blocks(html)] == ["b", "c", "it's d", "e", "g"]
+    assert [b.text for b in blocks("<p>a</p><p " + 'x="1" ' * 5000)][0] == "a"
