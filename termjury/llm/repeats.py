@@ -29,6 +29,7 @@ LENGTH = 50
 CORE = 12  # bytes that an anchor hashes
 SIDE = (LENGTH - CORE) // 2  # of any string, this much lies left or right of its core
 CROWDED = 20_000  # partly repeated stretches of one core that a task may sort
+TEXTS_AT_ONCE = 2000
 SALTS = 16
 POSITION_BITS = 24
 SLICE_BYTES = (1 << POSITION_BITS) - LENGTH
@@ -92,8 +93,26 @@ def anchors(text: bytes) -> np.ndarray:
     return np.hstack(found)
 
 
+def repeats_nearby(stretch: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which anchors have an equal stretch with a smaller id among those given."""
+    order = np.lexsort((ids, stretch))
+    head = np.r_[True, stretch[order][1:] != stretch[order][:-1]][: len(order)]
+    found = np.zeros(len(ids), bool)
+    found[order] = ids[order] > ids[order][head][np.cumsum(head) - 1]
+    return found
+
+
 def repeated(group: pd.DataFrame) -> pd.DataFrame:
-    """Which anchors, sorted by core, stretch and id, repeat an earlier document's in full or perhaps in part."""
+    """Which anchors, sorted by core, stretch and id, repeat an earlier document's in full or perhaps in part.
+
+    Those with a negative place are known to repeat in full.
+    """
+    known = group["place"].to_numpy() < 0
+    sure = group.loc[known, ["id", "row", "core", "place"]]
+    sure = sure.assign(place=~sure["place"], partial=False)
+    group = group[~known]
+    if not len(group):
+        return sure
     core, stretch, ids = (group[c].to_numpy() for c in ("core", "stretch", "id"))
     head = np.r_[True, (core[1:] != core[:-1]) | (stretch[1:] != stretch[:-1])]
     of = np.cumsum(head) - 1
@@ -105,7 +124,7 @@ def repeated(group: pd.DataFrame) -> pd.DataFrame:
         partial |= (counts[inverse] > 1) & (core[heads] >> shift & 4095 > 0)
     partial = partial[of] & ~full
     kept = full | partial
-    return group.loc[kept, ["id", "row", "core", "place"]].assign(partial=partial[kept])
+    return pd.concat([sure, group.loc[kept, ["id", "row", "core", "place"]].assign(partial=partial[kept])])
 
 
 def earlier_factors(group: pd.DataFrame) -> pd.DataFrame:
@@ -174,20 +193,16 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     def anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[at : at + TEXTS_AT_ONCE]
                 found = [anchors(t.encode("utf-8", "replace")) for t in part["text"]]
                 sizes = [f.shape[1] for f in found]
                 core, stretch, place = np.hstack(found)
-                yield pd.DataFrame(
-                    {
-                        "core": core,
-                        "stretch": stretch,
-                        "id": np.repeat(part["id"].to_numpy(), sizes),
-                        "row": np.repeat(part["row"].to_numpy(), sizes),
-                        "place": place,
-                    }
-                )
+                ids, rows = (np.repeat(part[c].to_numpy(), sizes) for c in ("id", "row"))
+                # A common passage would fill the task of its core.  What repeats here already need not go there.
+                known = repeats_nearby(stretch, ids)
+                core, place = np.where(known, rows, core), np.where(known, ~place, place)
+                yield pd.DataFrame({"core": core, "stretch": stretch, "id": ids, "row": rows, "place": place})
 
     def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -182,9 +182,9 @@ def drop_simhash_duplicates(
     with a NULL id stays only if its group has no other.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    marked = docs.select(row.alias("row"), fingerprint_column(F.col(text_column), shingle_words).alias("value"))
-    values = stored(marked.select("value").distinct(), "fingerprints")
-    groups = fingerprint_groups(values)
+    value = fingerprint_column(F.col(text_column), shingle_words)
+    marked = stored(docs.select(row.alias("row"), value.alias("value")), "fingerprints")
+    groups = fingerprint_groups(marked)
     order = F.struct(F.col(f"row.`{id_column}`").isNull(), F.col(f"row.`{id_column}`"))
     return (
         marked.join(groups, "value", "left")
