@@ -17,7 +17,8 @@ from termjury.operators import call_log, concepts as cc, conditions as cond, gra
 from termjury.operators.models import model_names, select_models
 from termjury.operators.tasks import fan_out_models
 from termjury.schema import SINGLE_SET_TYPES
-from termjury.sources import results as store
+from termjury.session import work_folder
+from termjury.sources import results as store, sheets
 from termjury.sources.tables import OWN_RESULTS, RESULTS, TableFolder
 
 
@@ -192,6 +193,14 @@ def final_concept_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return grades.final_concept_sets(results(spark, data_dir))
 
 
+def export_review_sheets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """A CSV file per reviewed set for people to check; returns the lines of all files, read back."""
+    rows = grades.review_sheet_rows(results(spark, data_dir))
+    folder = folder or work_folder(spark, "sheets")
+    sheets.write_sheets(rows, folder)
+    return sheets.read_sheets(spark, folder, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
+
+
 def grader_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each pair of models agrees beyond chance."""
     return grades.grader_reliability(results(spark, data_dir))

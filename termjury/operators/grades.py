@@ -32,23 +32,46 @@ def decision(in_favour: Column, votes: Column) -> Column:
     )
 
 
-def final_concept_sets(results: DataFrame) -> DataFrame:
-    """Include or exclude each stored concept by majority, or leave it to a person.
+def concept_votes(results: DataFrame) -> DataFrame:
+    """Each stored concept's votes, one per set, concept and model, with the models' comments.
 
-    Each model has one vote per set and concept.  Half the votes, or none, leave a
-    concept undecided.
+    Half the votes, or none, leave a concept undecided.
     """
+    remark = F.when(~F.col("commentary").isin("", "N/A"), F.col("commentary"))
     by_model = graded(results).groupBy("concept_set_id", "concept_id", "llm_model").agg(
-        F.max("grade").alias("vote"), F.min("concept_name").alias("name")
+        F.max("grade").alias("vote"), F.min("concept_name").alias("name"), F.collect_set(remark).alias("remarks")
     )
+    vote = F.concat(F.coalesce("llm_model", F.lit("")), F.lit(": "), F.col("vote").cast("string"))
     counted = by_model.groupBy("concept_set_id", "concept_id").agg(
         F.min("name").alias("concept_name"),
         F.count("vote").alias("votes"),
         F.count_if(F.col("vote") >= IN_FAVOUR).alias("in_favour"),
+        F.sort_array(F.collect_list(vote)).alias("grades"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("remarks")))).alias("comments"),
     )
     return counted.withColumn("decision", decision(F.col("in_favour"), F.col("votes")))
 
 
+def final_concept_sets(results: DataFrame) -> DataFrame:
+    """Include or exclude each stored concept by majority, or leave it to a person."""
+    return concept_votes(results).select("concept_set_id", "concept_id", "concept_name", "votes", "in_favour", "decision")
+
+
+def review_sheet_rows(results: DataFrame) -> DataFrame:
+    """One line per stored concept for people who check a set: the decision, all grades and all comments.
+
+    Missing text is empty, never NULL.
+    """
+    return concept_votes(results).select(
+        "concept_set_id",
+        "concept_id",
+        F.coalesce("concept_name", F.lit("")).alias("concept_name"),
+        "decision",
+        F.array_join("grades", "; ").alias("grades"),
+        F.array_join("comments", "\n").alias("comments"),
+    )
+
+
 def grader_reliability(results: DataFrame) -> DataFrame:
     """How far each pair of models agrees on the prompts that both graded.
 

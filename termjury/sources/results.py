@@ -34,6 +34,7 @@ PARTITION_COLUMN = "concept_set_id"
 STAGING = "_staging"
 PUBLISHING = "_publishing"
 COMMIT = "commit-"
+MOVING = "_moving-"
 
 
 def is_path(location: str) -> bool:
@@ -126,6 +127,21 @@ def load_results(spark: SparkSession, location: str, fmt: str = "parquet") -> Da
     return align_results(spark.table(location))
 
 
+def load_whole_rows(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+    """Stored results with all columns of the table, the result columns first."""
+    finish_replacement(spark, location)
+    if not is_path(location):
+        return align_results(spark.table(location), extra=True)
+    if fmt != "parquet":
+        return align_results(spark.read.format(fmt).load(location), extra=True)
+    if stored_by_commit(spark, location):
+        return align_results(_read_commits(spark, location), extra=True)
+    declared = {f.name: f.dataType for f in RESULT_SCHEMA}
+    stored = _stored_schema(spark, location) or RESULT_SCHEMA
+    schema = T.StructType([T.StructField(f.name, declared.get(f.name, f.dataType)) for f in stored])
+    return align_results(spark.read.schema(schema).parquet(location), extra=True)
+
+
 def _partitioned(df: DataFrame) -> list[str]:
     return [PARTITION_COLUMN] if PARTITION_COLUMN in df.columns else []
 
@@ -152,18 +168,18 @@ def _beside(location: str, part: str, token: str) -> str:
     return f"{parent}/_{name}-{part}-{token}"
 
 
-def overwrite_results(df: DataFrame, location: str, fmt: str = "parquet") -> DataFrame:
+def overwrite_results(df: DataFrame, location: str, fmt: str = "parquet", token: str | None = None) -> DataFrame:
     """Replace a table's rows and schema with ``df``; return the rows read back.
 
     The new table is complete, under another name, before the old one gives up its
     name.  A stop before that leaves the old table; a stop between the two
     renames is finished by the next read or write (``finish_replacement``).  The
     replaced table stays beside the new one, as ``replaced``, until its
-    owner deletes it.
+    owner deletes it.  ``token`` ends the names of both; by default it is random.
     """
     spark = df.sparkSession
     finish_replacement(spark, location)
-    token = uuid.uuid4().hex[:12]
+    token = token or uuid.uuid4().hex[:12]
     following, replaced = (_beside(location, part, token) for part in ("next", "replaced"))
     if not is_path(location):
         df.write.format(fmt).saveAsTable(following)
@@ -208,6 +224,30 @@ def finish_replacement(spark: SparkSession, location: str) -> None:
             return
 
 
+def move_rows(moved: DataFrame, left: DataFrame, location: str, archive: str, fmt: str = "parquet") -> None:
+    """Add the ``moved`` rows to the archive folder and leave the others as the table.
+
+    The moved rows lie hidden in the archive until the table is replaced, and appear
+    with one rename afterwards.  A stop in between is finished by ``finish_moves``;
+    one before it changes neither side.
+    """
+    spark, token = moved.sparkSession, uuid.uuid4().hex[:12]
+    moved.write.parquet(f"{archive.rstrip('/')}/{MOVING}{token}")
+    overwrite_results(left, location, fmt, token)
+    finish_moves(spark, location, archive)
+
+
+def finish_moves(spark: SparkSession, location: str, archive: str) -> None:
+    """Show the archived rows that the table has given up."""
+    finish_replacement(spark, location)
+    fs, folder = _fs_path(spark, archive)
+    for entry in fs.listStatus(folder) if fs.exists(folder) else []:
+        name = entry.getPath().getName()
+        token = name.removeprefix(MOVING)
+        if name != token and location_exists(spark, _beside(location, "replaced", token)):
+            rename(spark, f"{archive.rstrip('/')}/{name}", f"{archive.rstrip('/')}/{COMMIT}{token}")
+
+
 def union_results(old: DataFrame, new: DataFrame) -> DataFrame:
     """UNION ALL by column name; columns one side lacks are NULL there.
 

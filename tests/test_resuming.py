@@ -51,9 +51,9 @@ def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def odd(spark):
+def odd(spark, scale="odd"):
     """Some small sets with their listings, and the default models."""
-    t = TableFolder(spark, data_dir("odd"))
+    t = TableFolder(spark, data_dir(scale))
     listed = t.worklist().select("concept_set_id").distinct()
     sizes = t.concepts().join(listed, "concept_set_id").groupBy("concept_set_id").count().where("count < 60")
     small = F.col("concept_set_id").isin([r[0] for r in sizes.orderBy(F.desc("count"), "concept_set_id").limit(6).collect()])
