@@ -12,7 +12,7 @@ from termjury.operators.conditions import load_conditions, stored_conditions
 from termjury.operators.evaluate import ClientFactory
 from termjury.operators.models import required_models
 from termjury.operators.tasks import fan_out_models, prompts_for_conditions
-from termjury.plans.review import by_commit, grade_commits, number_commits, remove_scratch
+from termjury.plans.review import grade_commits, number_commits, remove_scratch
 from termjury.schema import MULTI_SET_TYPES, REQUIRED_CONCEPT_COLUMNS
 from termjury.session import remove_own_folder, work_folder
 from termjury.sources.results import (
@@ -82,7 +82,7 @@ def refresh_stored_reviews(
         sets = unanswered.groupBy("concept_set_id").agg(F.min("position").alias("position"))
         numbered, commits = number_commits(sets, sets_per_commit, scratch)
         if commits:
-            grade_commits(by_commit(unanswered, numbered, f"{scratch}-rows"), commits, client_factory, target, fmt, **call_options)
+            grade_commits(unanswered, None, numbered, commits, f"{scratch}-rows", client_factory, target, fmt, **call_options)
 
         now = load_whole_rows(spark, target, fmt)
         in_list = now["concept_set_id"].cast(listed.schema["concept_set_id"].dataType) == listed["concept_set_id"]

@@ -132,3 +132,21 @@ def test_model_lists_of_any_length(spark, scratch):
 def test_partitions_follow_the_number_of_tasks(spark):
     few, many = (evaluate_with_retry(spark.range(n).selectExpr("'m' as llm_model", "string(id) as prompt"), factory) for n in (10, 100_000))
     assert many.rdd.getNumPartitions() >= 20 > few.rdd.getNumPartitions()
+
+
+def test_a_commit_takes_few_jobs_and_files(spark, scratch):
+    tables = TableFolder(spark, data_dir("odd"))
+    names, context = jobs.default_model_names(tables), spark.sparkContext
+
+    def run(size):
+        group, target = f"commits of {size}", os.path.join(scratch, str(size))
+        context.setJobGroup(group, group)
+        review_conditions(tables.concepts(), tables.worklist(), names, factory, target, sets_per_commit=size)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        files = [f for _, _, found in os.walk(target) for f in found if f.endswith(".parquet")]
+        sets = [name for name in os.listdir(target) if name.startswith("concept_set_id=")]
+        return len(context.statusTracker().getJobIdsForGroup(group)), len(files), len(sets)
+
+    (many, _, sets), (few, files, _) = run(1), run(1000)
+    assert many - few <= 3 * sets
+    assert files <= sets + context.defaultParallelism
