@@ -1,7 +1,7 @@
 """Benchmark texts inside documents, paraphrases included, by latent semantic retrieval.
 
-Passages become TF-IDF vectors over hashed words.  A randomised SVD, summed
-over the cluster, finds the directions in which passages differ most; there
+Passages become TF-IDF vectors over hashed words.  A randomised decomposition, summed
+over all passages on the cluster, finds the directions in which they differ most; there
 every passage of every document is compared with every benchmark item by
 cosine.  What comes close is checked on the words themselves: the longest
 common subsequence must cover most of the item, or a good part of it if the
@@ -23,8 +23,9 @@ from termjury.llm.wordhashes import Words
 FEATURE_BITS = 14
 FEATURES = 1 << FEATURE_BITS
 DIRECTIONS = 128
-FIT_DOCUMENTS = 1500  # documents, chosen by hash, that the directions are fitted on
+SKETCH_COLUMNS = 192  # random sums of features, from which the directions are found
 FIT_PASSAGE_WORDS = 32
+FIT_PASSAGES_AT_ONCE = 64
 STEP_WORDS = 4
 WINDOW_WORDS = (8, 16, 32, 64, 128, 256, 512)
 STREAM_WORDS = 1 << 13
@@ -57,7 +58,7 @@ def rarity(texts: DataFrame) -> np.ndarray:
             words = Words(texts)
             held = np.zeros((len(texts), FEATURES), bool)
             held[np.repeat(np.arange(len(texts)), np.diff(words.bounds)), features(words.hashes)] = True
-            counts += held.sum(0)
+            counts += np.bincount(np.flatnonzero(held) % FEATURES, minlength=FEATURES)
             total += len(texts)
         yield pd.DataFrame({"feature": np.arange(-1, FEATURES), "n": np.r_[total, counts]})
 
@@ -68,55 +69,77 @@ def rarity(texts: DataFrame) -> np.ndarray:
     return np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.1
 
 
-def summed(texts: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'(A basis) for the matrix A of all passages' TF-IDF vectors."""
+def passage_features(texts: list[str | None]) -> np.ndarray:
+    """One row for each passage of FIT_PASSAGE_WORDS words, filled up with FEATURES."""
+    words = Words(texts)
+    counts = np.diff(words.bounds)
+    passages = -(-counts // FIT_PASSAGE_WORDS)
+    rows = np.full((passages.sum(), FIT_PASSAGE_WORDS), FEATURES)
+    begins = (np.cumsum(passages) - passages) * FIT_PASSAGE_WORDS - words.bounds[:-1]
+    rows.reshape(-1)[np.arange(len(words.hashes)) + np.repeat(begins, counts)] = features(words.hashes)
+    return rows
+
+
+def summed(texts: DataFrame, weights: np.ndarray, column: np.ndarray, sign: np.ndarray) -> np.ndarray:
+    """A'(A S) for the matrix A of all passages' TF-IDF vectors.
+
+    S adds up features at random: each counts in one ``column``, with its ``sign``.
+    """
+    size = FEATURES * SKETCH_COLUMNS
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(basis.shape, np.float32)
-        weighted = (weights[:, None] * basis).astype(np.float32)
+        total = np.zeros(size, np.float32)
+        weight = np.r_[weights, 0].astype(np.float32)  # the feature after the last one fills up passages
+        first, second = np.r_[np.arange(FEATURES) * SKETCH_COLUMNS, 0], np.r_[column, 0]
+        signed = weight * np.r_[sign, 0].astype(np.float32)
         for texts in in_parts(batches):
-            words = Words(texts)
-            for found in np.split(features(words.hashes), words.bounds[1:-1]):
-                if not len(found):
-                    continue
-                starts = np.arange(0, len(found), FIT_PASSAGE_WORDS)
-                scale = 1 / np.sqrt(np.add.reduceat(weights[found] ** 2, starts))
-                image = np.add.reduceat(weighted[found], starts) * (scale**2)[:, None]
-                order = np.argsort(found)
-                feature = found[order]
-                firsts = np.flatnonzero(np.r_[True, feature[1:] != feature[:-1]])
-                image = image.astype(np.float32)[order // FIT_PASSAGE_WORDS]
-                total[feature[firsts]] += np.add.reduceat(image, firsts) * weights[feature[firsts], None]
-        for block, rows in enumerate(np.split(total, BLOCKS)):
-            yield pd.DataFrame({"block": [block], "total": [rows.tobytes()]})
-
-    def add_up(parts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(part, np.float32) for part in parts["total"])
-        return pd.DataFrame({"block": parts["block"].iloc[:1], "total": [total.tobytes()]})
+            rows = passage_features(texts)
+            for at in range(0, len(rows), FIT_PASSAGES_AT_ONCE):
+                found = rows[at : at + FIT_PASSAGES_AT_ONCE]
+                own = weight[found]
+                own /= np.einsum("ij,ij->i", own, own)[:, None]
+                places = first[found][:, :, None] + second[found][:, None, :]
+                np.add.at(total, places.ravel(), (own[:, :, None] * signed[found][:, None, :]).ravel())
+        for block, part in enumerate(np.split(total, BLOCKS)):
+            yield pd.DataFrame({"block": [block], "total": [part.tobytes()]})
+
+    def add_up(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in parts:
+            for block, part in zip(batch["block"], batch["total"]):
+                totals[block] = totals.get(block, 0) + np.frombuffer(part, np.float32)
+        for block, total in totals.items():
+            yield pd.DataFrame({"block": [block], "total": [total.tobytes()]})
 
     kind = "block int, total binary"
-    rows = texts.mapInPandas(partial, kind).groupBy("block").applyInPandas(add_up, kind).orderBy("block").collect()
-    whole = np.concatenate([np.frombuffer(r.total, np.float32) for r in rows] or [np.zeros(basis.size, np.float32)])
-    return whole.reshape(basis.shape)
+    rows = texts.mapInPandas(partial, kind).repartition(BLOCKS, "block").mapInPandas(add_up, kind).collect()
+    whole = np.zeros((BLOCKS, size // BLOCKS), np.float32)
+    for block, total in rows:
+        whole[block] += np.frombuffer(total, np.float32)
+    return whole.reshape(FEATURES, SKETCH_COLUMNS)
 
 
 def word_vectors(texts: DataFrame) -> np.ndarray:
     """A vector per feature whose sums, for two passages, have their latent cosine.
 
-    Document frequencies cover all texts; the directions are fitted on about
-    FIT_DOCUMENTS of them.  All directions count alike, so that what every
+    Document frequencies and directions cover all texts, in one reading each: the
+    directions come from the passages' sums over random groups of features (a
+    Nystrom approximation).  All directions count alike, so that what every
     passage of a language has in common does not hide what is particular.
     """
     weights = rarity(texts)
-    total = texts.count()
-    share = min(1.0, FIT_DOCUMENTS / max(total, 1))
-    sample = texts.where(F.abs(F.xxhash64("text") % 1_000_000) < share * 1_000_000).coalesce(8)
-    basis = np.linalg.qr(np.random.default_rng(11).normal(size=(FEATURES, DIRECTIONS)))[0].astype(np.float32)
-    basis = np.linalg.qr(summed(sample, weights, basis) + 1e-9 * basis)[0]
-    inner = basis.T @ summed(sample, weights, basis)
-    strength, turn = np.linalg.eigh((inner + inner.T) / 2)
-    spread = np.sqrt(np.maximum(strength, strength.max() * 1e-6 + 1e-12))
-    return (weights[:, None] * (basis @ turn) / spread).astype(np.float32)
+    rng = np.random.default_rng(11)
+    column, sign = rng.integers(0, SKETCH_COLUMNS, FEATURES), rng.choice([-1.0, 1.0], FEATURES)
+    sums = summed(texts, weights, column, sign)
+    shift = 1e-5 * float(np.linalg.norm(sums)) + 1e-9  # keeps the root below defined
+    sums[np.arange(FEATURES), column] += (shift * sign).astype(np.float32)
+    core = np.zeros((SKETCH_COLUMNS, SKETCH_COLUMNS))
+    np.add.at(core, column, sums * sign[:, None])
+    strength, turn = np.linalg.eigh((core + core.T) / 2)
+    root = turn / np.sqrt(np.maximum(strength, strength.max() * 1e-7))
+    directions, spread, _ = np.linalg.svd(sums @ root.astype(np.float32), full_matrices=False)
+    spread = np.maximum(spread[:DIRECTIONS], spread[0] * 1e-3 + 1e-6)
+    return (weights[:, None] * directions[:, :DIRECTIONS] / spread).astype(np.float32)
 
 
 @dataclass

@@ -80,3 +80,30 @@ def test_word_hashes_tell_words_apart():
     assert all(words.between(a, b) == p for p, a, b in zip(plain, words.bounds, words.bounds[1:]))
     pairs = set(zip((w for p in plain for w in p), words.hashes.tolist()))
     assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
+
+
+def test_directions_come_from_all_texts(spark):
+    import numpy as np
+
+    from termjury.llm import contamination as c
+
+    draw = random.Random(4)
+    texts = [None, "", *(prose(draw, draw.randint(1, 70)) for _ in range(2500))]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    rng = np.random.default_rng(3)
+    weights, column, sign = rng.random(c.FEATURES), rng.integers(0, c.SKETCH_COLUMNS, c.FEATURES), rng.choice([-1.0, 1.0], c.FEATURES)
+    expected = np.zeros((c.FEATURES, c.SKETCH_COLUMNS))
+    for text in texts:
+        found = c.features(Words([text]).hashes)
+        for at in range(0, len(found), c.FIT_PASSAGE_WORDS):
+            passage = found[at : at + c.FIT_PASSAGE_WORDS]
+            vector = weights[passage] / np.linalg.norm(weights[passage])
+            np.add.at(expected, passage, vector[:, None] * np.bincount(column[passage], vector * sign[passage], c.SKETCH_COLUMNS))
+    assert np.abs(c.summed(frame, weights, column, sign) - expected).max() < 1e-3 * np.abs(expected).max()
+    summed, read = c.summed, []
+    try:
+        c.summed = lambda rows, *rest: read.append(rows.count()) or summed(rows, *rest)
+        c.word_vectors(frame)
+    finally:
+        c.summed = summed
+    assert read and min(read) == len(texts)
