@@ -49,3 +49,12 @@ def test_rubrics_that_change_nothing_or_something(spark):
     assert compare_rubrics(*args, "same", "same").count() == 0
     changed = compare_rubrics(*args, "four", "seven")  # one character more: other replies of this client
     assert changed.count() > 0 and changed.where(F.col("score_now") == F.col("score_proposed")).count() == 0
+
+
+def test_comparing_rubrics_moves_each_prompt_once(spark, monkeypatch):
+    from termjury.plans import second_opinion
+
+    tables, given, stage = TableFolder(spark, data_dir("sf0.001")), [], second_opinion.call_stage
+    monkeypatch.setattr(second_opinion, "call_stage", lambda tasks, *rest: given.append(tasks) or stage(tasks, *rest))
+    compare_rubrics(tables.concepts(), tables.worklist(), ["m"], lambda model: VariedClient(), "four", "seven")
+    assert dict(given[0].dtypes)["prompt"] == "string"
