@@ -222,3 +222,13 @@ def test_text_ids_come_back_as_they_were(spark, scratch):
     store.commit_results(table.where("concept_set_id != 'A'"), target)
     store.commit_results(table.where("concept_set_id = 'A'"), target)
     assert sorted(r.concept_set_id for r in store.load_results(spark, target).collect()) == sorted(ids)
+
+
+def test_publishing_a_set_takes_few_file_system_lookups(spark, scratch, monkeypatch):
+    lookups, look_up = [], store._fs_path
+    monkeypatch.setattr(store, "_fs_path", lambda *args: lookups.append(1) or look_up(*args))
+    sets = spark.range(60).select(F.col("id").alias("concept_set_id"), F.lit("4").alias("relevance_score"))
+    target = os.path.join(scratch, "results")
+    assert store.append_results(sets.coalesce(1), target, spread=True) == 60
+    assert len(lookups) < 60
+    assert spark.read.parquet(target).count() == 60
