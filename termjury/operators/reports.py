@@ -308,8 +308,11 @@ def distinct_prompts(tasks: DataFrame) -> DataFrame:
 
     Two plain aggregations (per prompt, then per model) shuffle each prompt
     once, where a distinct count next to a row count would expand the rows.
+    Prompts are told apart by their SHA-256, so that tasks keep and move 32 bytes
+    for each instead of its text.
     """
-    per_prompt = tasks.groupBy("llm_model", "prompt").agg(F.count("*").alias("__n"))
+    digest = F.unhex(F.sha2(F.col("prompt").cast("binary"), 256)).alias("__digest")
+    per_prompt = tasks.groupBy("llm_model", digest).agg(F.count("*").alias("__n"))
     return per_prompt.groupBy("llm_model").agg(
         F.sum("__n").alias("tasks"), F.count("*").alias("distinct_prompts")
     )
