@@ -12,6 +12,7 @@ from termjury.operators.concepts import prepare_sets
 from termjury.operators.evaluate import evaluate_with_retry
 from termjury.operators.tasks import fan_out_models
 from termjury.plans.review import review_conditions
+from termjury.sources import results
 from termjury.sources.results import load_results
 from termjury.sources.tables import TableFolder
 from termjury.streaming.worklist import review_worklist_stream
@@ -150,3 +151,36 @@ def test_a_commit_takes_few_jobs_and_files(spark, scratch):
     (many, _, sets), (few, files, _) = run(1), run(1000)
     assert many - few <= 3 * sets
     assert files <= sets + context.defaultParallelism
+
+
+def test_commits_look_up_once_how_the_table_is_divided(spark, scratch, monkeypatch):
+    tables = TableFolder(spark, data_dir("odd"))
+    names, found = jobs.default_model_names(tables), []
+    look_up = results.stored_by_commit
+    monkeypatch.setattr(results, "stored_by_commit", lambda *given: found.append(given) or look_up(*given))
+    looked_up = []
+    for size in (1, 1000):
+        found.clear()
+        review_conditions(tables.concepts(), tables.worklist(), names, factory, os.path.join(scratch, str(size)), sets_per_commit=size)
+        looked_up.append(len(found))
+    assert looked_up[0] == looked_up[1]
+
+
+def test_commit_stopped_while_published_is_not_called_again(spark, scratch, monkeypatch):
+    tables, target = TableFolder(spark, data_dir("odd")), os.path.join(scratch, "results")
+    names, calls = jobs.default_model_names(tables), spark.sparkContext.accumulator(0)
+
+    def review(where):
+        return review_conditions(tables.concepts(), tables.worklist(), names, lambda model: VariedClient(calls), where, sets_per_commit=1000)
+
+    want = rows(review(os.path.join(scratch, "whole")))
+    made = calls.value
+
+    def stop(*given):
+        raise InterruptedError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(results, "_publish_sets", stop)
+        review(target)
+    assert calls.value == 2 * made and load_results(spark, target).count() == 0
+    assert diff_rows(rows(review(target)), want) == [] and calls.value == 2 * made
