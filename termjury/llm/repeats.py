@@ -281,7 +281,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     own_id = F.coalesce(F.col(f"`{id_column}`").cast("long"), F.lit(2**63 - 1))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     keyed = docs.select(own_id.alias("id"), F.xxhash64(own_id, text).alias("row"), text.alias("text"), row.alias("doc"))
-    cut_text = F.pandas_udf(cut, "kept binary, n_bytes long, n_removed long, n_spans long")
+    # Deterministic functions are computed again for each filter on their columns, by further Python workers.
+    cut_text = F.pandas_udf(cut, "kept binary, n_bytes long, n_removed long, n_spans long").asNondeterministic()
     spans = (
         repeated_spans(keyed.select("id", "row", "text"))
         .groupBy("id", "row")

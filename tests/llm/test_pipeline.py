@@ -33,6 +33,11 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert left.where("doc_id = 4 and text is null").count() == 1
 
 
+def test_texts_are_cut_once_and_decoded_once(spark):
+    left = drop_repeated_passages(spark, documents(spark, [(1, "one"), (2, "two")]), "")
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 2
+
+
 def test_near_duplicates_leave_one_document(spark):
     text = words(random.Random(4), 80)
     docs = documents(spark, [(3, text), (2, text.upper()), (2, text), (5, words(random.Random(5), 80)), (7, None), (8, "")])

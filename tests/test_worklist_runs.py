@@ -153,25 +153,35 @@ def test_a_commit_takes_few_jobs_and_files(spark, scratch):
     assert files <= sets + context.defaultParallelism
 
 
+def five_sets(spark):
+    """Candidates and worklist of five sets, made up for the tests."""
+    terms = [(s, 10 * s + i, f"term {s}{'x' * i}", None, None, "resolved_standard") for s in range(5) for i in range(4)]
+    concepts = spark.createDataFrame(
+        terms, "concept_set_id long, concept_id long, concept_name string, synonyms string, ancestors string, type string"
+    )
+    listed = [(s, s, f"condition {s}", "prompt") for s in range(5)]
+    return concepts, spark.createDataFrame(listed, "position long, concept_set_id long, name string, clinical_prompt string")
+
+
 def test_commits_look_up_once_how_the_table_is_divided(spark, scratch, monkeypatch):
-    tables = TableFolder(spark, data_dir("odd"))
-    names, found = jobs.default_model_names(tables), []
+    concepts, worklist = five_sets(spark)
+    found = []
     look_up = results.stored_by_commit
     monkeypatch.setattr(results, "stored_by_commit", lambda *given: found.append(given) or look_up(*given))
     looked_up = []
     for size in (1, 1000):
         found.clear()
-        review_conditions(tables.concepts(), tables.worklist(), names, factory, os.path.join(scratch, str(size)), sets_per_commit=size)
+        review_conditions(concepts, worklist, ["m"], factory, os.path.join(scratch, str(size)), sets_per_commit=size)
         looked_up.append(len(found))
     assert looked_up[0] == looked_up[1]
 
 
 def test_commit_stopped_while_published_is_not_called_again(spark, scratch, monkeypatch):
-    tables, target = TableFolder(spark, data_dir("odd")), os.path.join(scratch, "results")
-    names, calls = jobs.default_model_names(tables), spark.sparkContext.accumulator(0)
+    (concepts, worklist), target = five_sets(spark), os.path.join(scratch, "results")
+    calls = spark.sparkContext.accumulator(0)
 
     def review(where):
-        return review_conditions(tables.concepts(), tables.worklist(), names, lambda model: VariedClient(calls), where, sets_per_commit=1000)
+        return review_conditions(concepts, worklist, ["m"], lambda model: VariedClient(calls), where, sets_per_commit=1000)
 
     want = rows(review(os.path.join(scratch, "whole")))
     made = calls.value
