@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import threading
 
 import pyarrow.parquet as pq
 import pytest
@@ -194,3 +195,39 @@ def test_commit_stopped_while_published_is_not_called_again(spark, scratch, monk
         review(target)
     assert calls.value == 2 * made and load_results(spark, target).count() == 0
     assert diff_rows(rows(review(target)), want) == [] and calls.value == 2 * made
+
+
+def test_small_commits_are_computed_at_the_same_time(spark, scratch, monkeypatch):
+    concepts, worklist = five_sets(spark)
+    write, all_five = results._stage_sets, threading.Barrier(5)
+
+    def wait_for_others(*given):
+        all_five.wait(timeout=60)
+        return write(*given)
+
+    monkeypatch.setattr(results, "_stage_sets", wait_for_others)
+    assert review_conditions(concepts, worklist, ["m"], factory, os.path.join(scratch, "r"), sets_per_commit=1).count() == 20
+
+
+def test_failed_commit_loses_only_its_own_rows(spark, scratch, monkeypatch):
+    (concepts, worklist), target = five_sets(spark), os.path.join(scratch, "results")
+    calls = spark.sparkContext.accumulator(0)
+
+    def review(where):
+        return review_conditions(concepts, worklist, ["m"], lambda model: VariedClient(calls), where, sets_per_commit=1)
+
+    want = rows(review(os.path.join(scratch, "whole")))
+    made, write = calls.value, results._stage_sets
+
+    def fail_at_second_set(new, location):
+        if new.select("concept_set_id").first()[0] == 1:
+            raise InterruptedError("stopped")
+        return write(new, location)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(results, "_stage_sets", fail_at_second_set)
+        review(target)
+    assert {r.concept_set_id for r in load_results(spark, target).collect()} == {0}
+    before = calls.value
+    assert diff_rows(rows(review(target)), want) == []
+    assert 0 < calls.value - before < made / 2
