@@ -12,7 +12,7 @@ from termjury import jobs
 from termjury.operators.concepts import prepare_sets
 from termjury.operators.evaluate import evaluate_with_retry
 from termjury.operators.tasks import fan_out_models
-from termjury.plans.review import review_conditions
+from termjury.plans.review import built_in_reviewer, review_conditions
 from termjury.sources import results
 from termjury.sources.results import load_results
 from termjury.sources.tables import TableFolder
@@ -199,14 +199,18 @@ def test_commit_stopped_while_published_is_not_called_again(spark, scratch, monk
 
 def test_small_commits_are_computed_at_the_same_time(spark, scratch, monkeypatch):
     concepts, worklist = five_sets(spark)
-    write, all_five = results._stage_sets, threading.Barrier(5)
-
-    def wait_for_others(*given):
-        all_five.wait(timeout=60)
-        return write(*given)
-
-    monkeypatch.setattr(results, "_stage_sets", wait_for_others)
-    assert review_conditions(concepts, worklist, ["m"], factory, os.path.join(scratch, "r"), sets_per_commit=1).count() == 20
+    own, write = built_in_reviewer(["m"], factory), results._stage_sets
+    for name, reviewer in (("models", None), ("reviewer", own)):
+        all_five = threading.Barrier(5)
+
+        def wait_for_others(*given):
+            all_five.wait(timeout=60)
+            return write(*given)
+
+        monkeypatch.setattr(results, "_stage_sets", wait_for_others)
+        target = os.path.join(scratch, name)
+        out = review_conditions(concepts, worklist, ["m"], factory, target, sets_per_commit=1, reviewer=reviewer)
+        assert out.count() == 20
 
 
 def test_failed_commit_loses_only_its_own_rows(spark, scratch, monkeypatch):
